@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamscore.operators import messages as msg
 from streamscore.operators.features import category_indexer, seen_categories
 from streamscore.plans import clinical, reviews
+from streamscore.plans.sqlparts import category_index_cte, seen_sql
 from streamscore.schema import (
     CLINICAL, CLINICAL_FEATURES, CLINICAL_INPUT_TOPIC, CLINICAL_OUTPUT_TOPIC,
     REVIEW_INPUT_TOPIC, REVIEW_OUTPUT_TOPIC, message_field_name)
@@ -239,17 +240,39 @@ def _json_field_sql(field: str) -> str:
             f" THEN CAST(json_extract_string(j, '{path}') AS DOUBLE) END")
 
 
-HEART_MESSAGE_PARSE_SQL = f"""
-WITH m AS (
-  SELECT topic, "partition", "offset",
-         CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+def parsed_messages_cte(extra: str = "") -> str:
+    """CTE ``p``: each clinical message's position, ``extra`` columns and its
+    eleven parsed fields."""
+    fields = ", ".join(f"{_json_field_sql(message_field_name(c))} AS {c}"
+                       for c in CLINICAL_FEATURES)
+    return f"""m AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value))
                    AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
-  FROM heart_messages)
-SELECT topic, "partition", "offset",
-  {", ".join(f"{_json_field_sql(message_field_name(c))} AS {c}" for c in CLINICAL_FEATURES)}
-FROM m
+  FROM heart_messages),
+p AS (SELECT topic, "partition", "offset"{extra}, {fields} FROM m)"""
+
+
+HEART_MESSAGE_PARSE_SQL = f"""
+WITH {parsed_messages_cte()}
+SELECT * FROM p
 """
 
+COMPLETE_SQL = "(" + " AND ".join(f"({c} IS NOT NULL AND NOT isnan({c}))"
+                                  for c in CLINICAL_FEATURES) + ")"
+
+HEART_MESSAGE_REJECTS_SQL = f"""
+WITH {category_index_cte('heart_records', 'record_id')},
+{parsed_messages_cte(', decode(key) AS key, value IS NULL AS null_value')},
+r AS (SELECT topic, "partition", "offset", key,
+  CASE WHEN null_value THEN 'null_value'
+       WHEN {" AND ".join(f"{c} IS NULL" for c in CLINICAL_FEATURES)} THEN 'not_json_object'
+       WHEN {" OR ".join(f"{c} IS NULL" for c in CLINICAL_FEATURES)} THEN 'missing_field'
+       WHEN {" OR ".join(f"isnan({c})" for c in CLINICAL_FEATURES)} THEN 'nan_field'
+       WHEN NOT {seen_sql()} THEN 'unseen_category' END AS reason FROM p)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", count(*) AS rows, count(DISTINCT "offset") AS distinct_offsets,
        min("offset") AS first_offset, max("offset") AS last_offset,

@@ -1,6 +1,7 @@
 """Header CSV files read under a declared schema.
 
-Columns bind by position (header names are ignored), an empty cell is null,
+Columns bind by position (header names are ignored), an empty cell is null
+(a quoted empty cell is an empty string),
 an unparseable cell is null (permissive mode), a short line is padded and
 extra cells are dropped.
 """
@@ -25,6 +26,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *,
               .option("enforceSchema", "true")
               .option("mode", "PERMISSIVE")
               .option("nanValue", "NaN")
+              # An unquoted empty cell is null, a quoted "" an empty string:
+              # with the default nullValue of "" Spark would null both.
+              .option("nullValue", "\u0000")
               .option("multiLine", str(multi_line).lower()))
     if escape is not None:
         reader = reader.option("escape", escape)
