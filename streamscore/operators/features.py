@@ -59,10 +59,12 @@ def feature_stages(spec: TabularSpec) -> list:
     puts the blocks first, then the numbers unscaled, and skips rows with a
     null or NaN.
     """
-    encoder = OneHotEncoder(inputCols=index_columns(spec), outputCols=onehot_columns(spec),
-                            dropLast=True, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=onehot_columns(spec) + list(spec.numeric),
                                 outputCol="features", handleInvalid="skip")
+    if not spec.categorical:
+        return [assembler]
+    encoder = OneHotEncoder(inputCols=index_columns(spec), outputCols=onehot_columns(spec),
+                            dropLast=True, handleInvalid="keep")
     return [category_indexer(spec), encoder, assembler]
 
 

@@ -27,7 +27,7 @@ from streamscore.schema import (
     CLINICAL, CLINICAL_CATEGORICAL, CLINICAL_FEATURES, CLINICAL_NUMERIC, TabularSpec)
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import load_pipeline, save_pipeline
-from streamscore.sources.tables import read_table, write_side_table
+from streamscore.sources.tables import read_table, spread, write_side_table
 
 RECORDS = "heart_records"
 # Iteration caps: the job's fit, and fits run to convergence.
@@ -40,6 +40,12 @@ def load_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RECORDS)
 
 
+def training_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Records for a fit, spread over the cluster's cores when the table
+    arrives in fewer partitions (each iteration of the fit is a pass)."""
+    return spread(load_records(spark, folder))
+
+
 def training_rows(records: DataFrame, spec: TabularSpec = CLINICAL) -> DataFrame:
     """Usable rows of the training split."""
     return records.where(is_training(spec.id_col) & usable(spec))
@@ -105,7 +111,7 @@ def train_tabular_classifier(records: DataFrame, spec: TabularSpec = CLINICAL,
 def train_heart_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate and save the clinical classifier; one metrics row."""
     work = run_folder(spark, "clinical-training")
-    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL,
+    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL,
                                        artifact=f"{work}/model", profile=f"{work}/profile")
     return trained.summary()
 
@@ -348,19 +354,19 @@ FROM heart_records GROUP BY 1
 
 def heart_test_scores(spark: SparkSession, folder: str) -> DataFrame:
     """P(1) and prediction of each scored test record beside its label."""
-    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL)
+    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL)
     return trained.scores.select("record_id", "target", "probability", "prediction")
 
 
 def heart_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The four confusion cells of the fitted model on the test split."""
-    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL)
+    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL)
     return confusion_cells(trained.scores, "target", "prediction", "double")
 
 
 def heart_converged_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Test scores of the clinical model fitted to convergence."""
-    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL,
+    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL,
                                        max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL)
     return trained.scores.select("record_id", "probability", "prediction")
 
@@ -394,7 +400,7 @@ HAVING count(*) >= 20 AND sum(target) > 0 AND sum(target) < count(*)
 
 def heart_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save over an earlier artifact, load it back and compare test scores."""
-    records = load_records(spark, folder)
+    records = training_input(spark, folder)
     path = f"{run_folder(spark, 'clinical-roundtrip')}/model"
     earlier = fit_tabular(training_rows(records), CLINICAL, max_iter=1)
     save_pipeline(earlier, path)

@@ -44,7 +44,7 @@ def review_topic(spark: SparkSession, folder: str) -> DataFrame:
 def clinical_artifact(spark: SparkSession, folder: str) -> str:
     """Train the clinical classifier on the folder's records and save it."""
     path = f"{run_folder(spark, 'clinical-model')}/model"
-    clinical.train_tabular_classifier(clinical.load_records(spark, folder), CLINICAL,
+    clinical.train_tabular_classifier(clinical.training_input(spark, folder), CLINICAL,
                                       artifact=path)
     return path
 
