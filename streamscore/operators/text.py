@@ -68,10 +68,22 @@ def term_counts(tokens: DataFrame, id_col: str, tokens_col: str = FILTERED) -> D
     term within a document before the shuffle, so the shuffle carries one
     row per distinct (document, term).
     """
-    return (tokens.select(id_col, F.explode(tokens_col).alias("term"))
+    return (explode_terms(tokens, tokens_col, id_col)
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("term_count")))
 
 
+def explode_terms(tokens: DataFrame, tokens_col: str, *keep: str) -> DataFrame:
+    """One row per token: (keep..., term).
+
+    ``explode`` would make the optimizer infer a non-empty-array filter on
+    the token column and push it towards the scan, which runs the tokenizer
+    a second time there; ``explode_outer`` with a null filter above it keeps
+    tokenizing to one pass.
+    """
+    return (tokens.select(*keep, F.explode_outer(tokens_col).alias("term"))
+            .where(F.col("term").isNotNull()))
+
+
 def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     """(term, term_index, corpus_count, doc_freq) of the ``limit`` most frequent
     terms, ranked by total count descending, then term in code-point order.

@@ -26,10 +26,12 @@ from streamscore.plans.sqlparts import category_index_cte, seen_sql, train_sql,
 from streamscore.schema import (
     CLINICAL, CLINICAL_CATEGORICAL, CLINICAL_FEATURES, CLINICAL_NUMERIC, TabularSpec)
 from streamscore.session import run_folder
-from streamscore.sources.artifacts import load_pipeline, save_pipeline
+from streamscore.sources.artifacts import data_version, load_pipeline, publish, save_pipeline
 from streamscore.sources.tables import read_table, spread, write_side_table
 
 RECORDS = "heart_records"
+# Registry name of the clinical job's artifact.
+ARTIFACT_KIND = "clinical-pipeline-v1"
 # Iteration caps: the job's fit, and fits run to convergence.
 JOB_MAX_ITER = 10
 CONVERGED_MAX_ITER = 1000
@@ -113,6 +115,7 @@ def train_heart_classifier(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "clinical-training")
     trained = train_tabular_classifier(training_input(spark, folder), CLINICAL,
                                        artifact=f"{work}/model", profile=f"{work}/profile")
+    publish(spark, ARTIFACT_KIND, data_version(load_records(spark, folder)), [f"{work}/model"])
     return trained.summary()
 
 

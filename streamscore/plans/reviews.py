@@ -25,12 +25,14 @@ from streamscore.plans.sqlparts import train_sql
 from streamscore.schema import REVIEWS, VOCABULARY_LIMIT, TextSpec
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import (
-    load_classifier, load_pipeline, save_classifier, save_pipeline)
+    data_version, load_classifier, load_pipeline, publish, save_classifier, save_pipeline)
 from streamscore.sources.tables import read_table, spread
 
 RECORDS = "review_records"
 STOP_WORDS = "stop_words"
 JOB_MAX_ITER = 100
+# Registry name of the text job's featurizer and classifier.
+ARTIFACT_KIND = "review-featurizer-classifier-v1"
 
 
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,11 +108,18 @@ def _trained(spark: SparkSession, folder: str, **kwargs) -> TrainedText:
                                  **kwargs)
 
 
+def input_version(spark: SparkSession, folder: str) -> str:
+    """Fingerprint of the files the text job reads."""
+    return data_version(load_reviews(spark, folder), read_table(spark, folder, STOP_WORDS))
+
+
 def train_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate and save the sentiment featurizer and classifier."""
     trained = _trained(spark, folder)
     work = run_folder(spark, "review-training")
     save_text_models(trained, f"{work}/featurizer", f"{work}/classifier")
+    publish(spark, ARTIFACT_KIND, input_version(spark, folder),
+            [f"{work}/featurizer", f"{work}/classifier"])
     return trained.summary()
 
 
@@ -299,7 +308,7 @@ def review_top_terms_by_label(spark: SparkSession, folder: str, top: int = 50) -
     before the shuffle, so no task ranks a label's whole term list.
     """
     _, tokens, _ = _review_counts(spark, folder)
-    counts = (tokens.select("label", F.explode(tx.FILTERED).alias("term"))
+    counts = (tx.explode_terms(tokens, tx.FILTERED, "label")
               .where(F.col("term") != "")
               .groupBy("label", "term").agg(F.count(F.lit(1)).alias("term_count")))
     order = Window.partitionBy("label").orderBy(F.desc("term_count"), F.asc("term"))

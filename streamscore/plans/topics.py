@@ -19,8 +19,9 @@ from streamscore.schema import (
     CLINICAL, CLINICAL_FEATURES, CLINICAL_INPUT_TOPIC, CLINICAL_OUTPUT_TOPIC,
     REVIEW_INPUT_TOPIC, REVIEW_OUTPUT_TOPIC, message_field_name)
 from streamscore.session import run_folder
-from streamscore.sources.artifacts import load_classifier, load_pipeline
-from streamscore.sources.tables import write_side_table
+from streamscore.sources.artifacts import (
+    data_version, load_classifier, load_pipeline, lookup, publish)
+from streamscore.sources.tables import spread, write_side_table
 from streamscore.sources.topics import FileTransport, read_topic, stream_topic, topic_folder
 from streamscore.streaming import monitor, serve
 
@@ -34,27 +35,39 @@ def topic_files(folder: str, table: str) -> FileTransport:
 
 
 def heart_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic(spark, topic_files(folder, HEART_MESSAGES), CLINICAL_INPUT_TOPIC)
+    return spread(read_topic(spark, topic_files(folder, HEART_MESSAGES), CLINICAL_INPUT_TOPIC))
 
 
 def review_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic(spark, topic_files(folder, REVIEW_MESSAGES), REVIEW_INPUT_TOPIC)
+    return spread(read_topic(spark, topic_files(folder, REVIEW_MESSAGES), REVIEW_INPUT_TOPIC))
 
 
 def clinical_artifact(spark: SparkSession, folder: str) -> str:
-    """Train the clinical classifier on the folder's records and save it."""
+    """The clinical pipeline trained on the folder's records: the published
+    one for the same record files, else a new fit that is then published."""
+    version = data_version(clinical.load_records(spark, folder))
+    found = lookup(spark, clinical.ARTIFACT_KIND, version)
+    if found:
+        return found[0]
     path = f"{run_folder(spark, 'clinical-model')}/model"
     clinical.train_tabular_classifier(clinical.training_input(spark, folder), CLINICAL,
                                       artifact=path)
+    publish(spark, clinical.ARTIFACT_KIND, version, [path])
     return path
 
 
 def review_artifacts(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """Train the review featurizer and classifier and save them apart."""
+    """Featurizer and classifier trained on the folder's reviews: the
+    published pair for the same input files, else a new fit."""
+    version = reviews.input_version(spark, folder)
+    found = lookup(spark, reviews.ARTIFACT_KIND, version)
+    if found:
+        return found[0], found[1]
     work = run_folder(spark, "review-model")
     trained = reviews.train_text_classifier(reviews.load_reviews(spark, folder),
                                             reviews.load_stop_words(spark, folder))
     reviews.save_text_models(trained, f"{work}/featurizer", f"{work}/classifier")
+    publish(spark, reviews.ARTIFACT_KIND, version, [f"{work}/featurizer", f"{work}/classifier"])
     return f"{work}/featurizer", f"{work}/classifier"
 
 

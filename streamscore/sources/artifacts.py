@@ -7,6 +7,9 @@ model that serving still reads.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
@@ -31,3 +34,59 @@ def save_classifier(model: LogisticRegressionModel, path: str,
 
 def load_classifier(path: str) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(path)
+
+
+# ------------------------------------------------------------- registry
+#
+# Training publishes where its artifact lives under a fingerprint of the input
+# files; scoring and serving load the published artifact for the same data
+# instead of training again. A changed input file (name, size or modification
+# time) gives a new fingerprint and so a fresh fit.
+
+
+def _hadoop_path(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def data_version(*frames) -> str:
+    """Fingerprint of the files behind DataFrames read from storage."""
+    parts = []
+    for df in frames:
+        for name in sorted(df.inputFiles()):
+            fs, p = _hadoop_path(df.sparkSession, name)
+            status = fs.getFileStatus(p)
+            parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
+
+
+def _entry(spark, kind: str, version: str) -> str:
+    from streamscore.session import shared_folder
+    return f"{shared_folder(spark)}/registry/{kind}-{version}"
+
+
+def publish(spark, kind: str, version: str, paths: list[str]) -> None:
+    """Record the saved artifact paths of ``kind`` trained on ``version``."""
+    fs, p = _hadoop_path(spark, _entry(spark, kind, version))
+    out = fs.create(p, True)
+    out.write(bytearray(json.dumps(paths).encode()))
+    out.close()
+
+
+def lookup(spark, kind: str, version: str) -> list[str] | None:
+    """Published artifact paths for ``kind`` on ``version``, if all still exist."""
+    fs, p = _hadoop_path(spark, _entry(spark, kind, version))
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+    text = reader.readLine()
+    reader.close()
+    paths = json.loads(text)
+    for path in paths:
+        afs, ap = _hadoop_path(spark, f"{path}/metadata")
+        if not afs.exists(ap):
+            return None
+    return paths
