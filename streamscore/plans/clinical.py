@@ -420,3 +420,46 @@ def heart_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.max(F.abs(F.col("p_before") - F.col("p_after"))),
                    F.lit(0.0)).alias("max_abs_difference"),
         F.count_if(~F.col("y_before").eqNullSafe(F.col("y_after"))).alias("predictions_differing"))
+
+
+def heart_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each named feature in the clinical model trained on the
+    folder's records, plus the intercept (position -1).
+
+    One-hot blocks are collinear with the intercept, so only differences
+    within a block are meaningful; the numbers are on their raw scale.
+    """
+    from streamscore.plans.topics import clinical_artifact
+    model = load_pipeline(clinical_artifact(spark, folder))
+    names = feature_names(model.stages[0], CLINICAL)
+    lr = model.stages[-1]
+    rows = [(-1, "intercept", float(lr.intercept))] + [
+        (i, name, float(w)) for i, (name, w) in enumerate(zip(names, lr.coefficients.toArray()))]
+    return spark.createDataFrame(rows, "position int, feature string, coefficient double")
+
+
+def heart_serving_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature: mean and share of zeros among usable training rows and
+    among scorable messages, to see when served data drifts from training."""
+    from streamscore.operators.messages import accepted_clinical, parsed_clinical
+    from streamscore.plans.topics import heart_topic
+    records = load_records(spark, folder)
+    train = training_rows(records)
+    indexer = category_indexer(CLINICAL).fit(train)
+    served = parsed_clinical(heart_topic(spark, folder)).where(
+        accepted_clinical(seen_categories(indexer, CLINICAL)))
+
+    def profile(df, side):
+        wide = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(CLINICAL_FEATURES)],
+                      *[F.avg((F.col(c) == 0).cast("double")).alias(f"z{i}")
+                        for i, c in enumerate(CLINICAL_FEATURES)],
+                      F.count(F.lit(1)).alias("n"))
+        rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"m{i}").alias(f"{side}_mean"),
+                                  F.col(f"z{i}").alias(f"{side}_zero_share"),
+                                  F.col("n").alias(f"{side}_rows"))
+                         for i, c in enumerate(CLINICAL_FEATURES)])
+        return wide.select(F.inline(rows))
+
+    both = profile(train, "train").join(profile(served, "served"), "feature")
+    return both.withColumn(
+        "mean_shift", F.col("served_mean") - F.col("train_mean"))

@@ -88,3 +88,36 @@ def test_equal_text_gets_equal_probability_and_case_is_ignored(spark, small):
     p = {r.id: r.probability for r in reviews.score_text(
         trained.featurizer, trained.classifier, df, ["id"]).collect()}
     assert p[1] == pytest.approx(p[2]) and p[3] == pytest.approx(p[4])
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_converged_clinical_scores_match_newton(spark, request, which):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    from streamscore.operators.features import feature_stages
+    from streamscore.schema import CLINICAL
+
+    folder = request.getfixturevalue(which)
+    records = clinical.load_records(spark, folder)
+    train = clinical.training_rows(records)
+    featurizer = Pipeline(stages=feature_stages(CLINICAL)).fit(train)
+
+    def design(df, key):
+        rows = featurizer.transform(df).select(key, vector_to_array("features").alias("v")).collect()
+        return [r[0] for r in rows], np.column_stack([np.ones(len(rows)), [r.v for r in rows]])
+
+    y, x = design(train, "target")
+    y = np.array(y)
+    w = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-x @ w))
+        step = np.linalg.lstsq(x.T @ (x * (p * (1 - p))[:, None]), x.T @ (y - p), rcond=None)[0]
+        w += step
+        if np.abs(step).max() < 1e-12:
+            break
+    ids, xt = design(clinical.test_rows(records), "record_id")
+    want = dict(zip(ids, 1 / (1 + np.exp(-xt @ w))))
+    got = {r.record_id: r.probability for r in clinical.heart_converged_scores(spark, folder).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[i] - want[i]) for i in got) < 1e-6
