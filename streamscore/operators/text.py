@@ -20,9 +20,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     CountVectorizerModel, ElementwiseProduct, StopWordsRemover, Tokenizer)
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamscore.operators.ranking import rank_with_limit
 from streamscore.schema import VOCABULARY_LIMIT
 
 # Column names the featurizer stages write.
@@ -88,15 +89,13 @@ def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     """(term, term_index, corpus_count, doc_freq) of the ``limit`` most frequent
     terms, ranked by total count descending, then term in code-point order.
 
-    The ranking is a distributed top-``limit`` (each task keeps its best
-    ``limit`` rows), so the rows numbered in one task are bounded by the cap.
+    The ranking is an exact distributed rank (see ``ranking``), so no task
+    ever holds more than its share of the term table.
     """
     terms = counts.groupBy("term").agg(F.sum("term_count").alias("corpus_count"),
                                        F.count(F.lit(1)).alias("doc_freq"))
-    top = terms.orderBy(F.desc("corpus_count"), F.asc("term")).limit(limit)
-    order = Window.orderBy(F.desc("corpus_count"), F.asc("term"))
-    return top.select("term", (F.row_number().over(order) - 1).cast("int").alias("term_index"),
-                      "corpus_count", "doc_freq")
+    ranked = rank_with_limit(terms, [F.desc("corpus_count"), F.asc("term")], limit, "term_index")
+    return ranked.select("term", "term_index", "corpus_count", "doc_freq")
 
 
 def idf(doc_freq: Column | str, n_docs: int) -> Column:
