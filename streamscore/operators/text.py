@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from streamscore.operators.ranking import rank_with_limit
 from streamscore.schema import VOCABULARY_LIMIT
+from streamscore.session import shared_folder
 
 # Column names the featurizer stages write.
 WORDS, FILTERED, COUNTS, FEATURES = "words", "filtered_words", "raw_features", "features"
@@ -73,6 +74,14 @@ def term_counts(tokens: DataFrame, id_col: str, tokens_col: str = FILTERED) -> D
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("term_count")))
 
 
+def stored_term_counts(tokens: DataFrame, id_col: str, tokens_col: str = FILTERED) -> DataFrame:
+    """``term_counts`` written once to the shared checkpoint folder, for jobs
+    that read the counts twice (the vocabulary, then the weights): the
+    corpus is tokenized and shuffled once and the lineage ends there."""
+    shared_folder(tokens.sparkSession)
+    return term_counts(tokens, id_col, tokens_col).checkpoint(eager=True)
+
+
 def explode_terms(tokens: DataFrame, tokens_col: str, *keep: str) -> DataFrame:
     """One row per token: (keep..., term).
 

@@ -242,10 +242,11 @@ vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY corpus_count DESC, term)
 DOCS_SQL = docs_sql()
 
 
-def _review_counts(spark: SparkSession, folder: str):
+def _review_counts(spark: SparkSession, folder: str, stored: bool = False):
     docs = documents(load_reviews(spark, folder))
     tokens = tx.filtered_tokens(docs, "review", load_stop_words(spark, folder))
-    return docs, tokens, tx.term_counts(tokens, "review_id")
+    counts = tx.stored_term_counts if stored else tx.term_counts
+    return docs, tokens, counts(tokens, "review_id")
 
 
 def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +277,7 @@ SELECT term, doc_freq, ln((n + 1.0) / (doc_freq + 1.0)) AS idf FROM vocab, n_doc
 
 def review_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each vocabulary term in each review."""
-    _, _, counts = _review_counts(spark, folder)
+    _, _, counts = _review_counts(spark, folder, stored=True)
     vocab = tx.vocabulary(counts).select("term")
     return counts.join(F.broadcast(vocab), "term").select("review_id", "term", "term_count")
 
@@ -289,7 +290,7 @@ SELECT doc AS review_id, term, term_count FROM tc WHERE term IN (SELECT term FRO
 
 def review_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weight of each vocabulary term in each review."""
-    docs, _, counts = _review_counts(spark, folder)
+    docs, _, counts = _review_counts(spark, folder, stored=True)
     n_docs = docs.count()
     return tx.tfidf(counts, tx.vocabulary(counts), n_docs).select("review_id", "term", "weight")
 
@@ -428,7 +429,7 @@ def documents_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     docs = spread(read_table(spark, folder, "documents").where(F.col("text").isNotNull())
                   .select("doc_id", F.col("text").alias("review")))
     tokens = tx.filtered_tokens(docs, "review", load_stop_words(spark, folder))
-    counts = tx.term_counts(tokens, "doc_id")
+    counts = tx.stored_term_counts(tokens, "doc_id")
     return tx.tfidf(counts, tx.vocabulary(counts), docs.count()).select(
         "doc_id", "term", "term_count", "weight")
 

@@ -1,4 +1,4 @@
-"""Reusable fragments of the reference SQL (DuckDB dialect) that states what
+"""Reusable fragments of the DuckDB SQL statements that state what
 the queries return."""
 
 from streamscore.schema import CLINICAL_CATEGORICAL, CLINICAL_FEATURES, CLINICAL_NUMERIC

@@ -236,7 +236,7 @@ def message_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return msg.key_cardinality(both)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- SQL statements of the results
 
 HEART_MESSAGE_DECODE_SQL = """
 SELECT topic, "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value

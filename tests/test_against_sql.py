@@ -1,4 +1,4 @@
-"""Each query that has reference SQL returns exactly what the SQL returns, on
+"""Each query that has a SQL statement of its result returns exactly what the SQL returns, on
 the small tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
