@@ -90,3 +90,21 @@ def test_heavy_terms_guarantees(spark):
     for term, r in got.items():
         assert exact[term] - 0.005 * total <= r.estimated_count <= exact[term]
         assert r.total_tokens == total
+
+
+def test_heavy_terms_on_reviews(spark, small):
+    from streamscore.plans import reviews
+
+    got = {r.term: r for r in reviews.review_heavy_terms_approx(spark, small).collect()}
+    _, tokens, counts = reviews._review_counts(spark, small)
+    exact = {r.term: r.n for r in counts.groupBy("term").agg(
+        F.sum("term_count").alias("n")).collect()}
+    total = sum(exact.values())
+    for term, n in exact.items():
+        if n > 0.001 * total:
+            assert term in got
+        if n < 0.0005 * total:
+            assert term not in got
+    for term, r in got.items():
+        assert exact[term] - 0.0005 * total <= r.estimated_count <= exact[term]
+        assert r.total_tokens == total
