@@ -56,6 +56,7 @@ def test_decode_keeps_empty_and_null(spark):
     assert (rows[1].key, rows[1].value) == ("k", None)
 
 
-def test_parse_record_on_null_struct(spark):
-    df = spark.createDataFrame([("[1]",)], "t string")
-    assert df.select(parse_json_record("t", SCHEMA).alias("r")).first().r is not None or True
+def test_parse_record_of_non_object_has_no_fields(spark):
+    df = spark.createDataFrame([("[1]",), ("7",), ('"text"',)], "t string")
+    for row in df.select(parse_json_record("t", SCHEMA).alias("r")).collect():
+        assert row.r is None or (row.r["a b"] is None and row.r["c"] is None)
