@@ -77,17 +77,7 @@ def topic_sink(df: DataFrame, transport, topic: str) -> DataStreamWriter:
     files the rows are stored as they are under ``<folder>/<topic>``.
     """
     if isinstance(transport, KafkaTransport):
-        headers = F.array(
-            F.struct(F.lit("source_topic").alias("key"),
-                     F.col("topic").cast("binary").alias("value")),
-            F.struct(F.lit("source_partition").alias("key"),
-                     F.col("partition").cast("string").cast("binary").alias("value")),
-            F.struct(F.lit("source_offset").alias("key"),
-                     F.col("offset").cast("string").cast("binary").alias("value")),
-        )
-        out = df.select(F.col("key").cast("binary").alias("key"),
-                        F.col("value").cast("binary").alias("value"),
-                        F.lit(topic).alias("topic"), headers.alias("headers"))
+        out = kafka_records(df, topic)
         writer = (out.writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", transport.servers))
         for key, value in transport.options.items():
@@ -98,5 +88,21 @@ def topic_sink(df: DataFrame, transport, topic: str) -> DataStreamWriter:
             .option("path", topic_folder(transport, topic)))
 
 
+def kafka_records(df: DataFrame, topic: str) -> DataFrame:
+    """Verdict rows as Kafka records of ``topic``: key and value as bytes, the
+    source topic, partition and offset as headers."""
+    headers = F.array(
+        F.struct(F.lit("source_topic").alias("key"),
+                 F.col("topic").cast("binary").alias("value")),
+        F.struct(F.lit("source_partition").alias("key"),
+                 F.col("partition").cast("string").cast("binary").alias("value")),
+        F.struct(F.lit("source_offset").alias("key"),
+                 F.col("offset").cast("string").cast("binary").alias("value")),
+    )
+    return df.select(F.col("key").cast("binary").alias("key"),
+                     F.col("value").cast("binary").alias("value"),
+                     F.lit(topic).alias("topic"), headers.alias("headers"))
+
+
 def topic_folder(transport: FileTransport, topic: str) -> str:
     return f"{transport.folder.rstrip('/')}/{topic}"

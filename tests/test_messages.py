@@ -60,3 +60,17 @@ def test_parse_record_of_non_object_has_no_fields(spark):
     df = spark.createDataFrame([("[1]",), ("7",), ('"text"',)], "t string")
     for row in df.select(parse_json_record("t", SCHEMA).alias("r")).collect():
         assert row.r is None or (row.r["a b"] is None and row.r["c"] is None)
+
+
+def test_kafka_records_carry_source_position(spark):
+    from streamscore.sources.topics import kafka_records
+
+    df = spark.createDataFrame([("heartinput", 3, 17, "dev-1", "Risk of Heart Disease"),
+                                ("heartinput", 0, 5, None, "No Risk of Heart Disease")],
+                               "topic string, partition int, offset long, key string, value string")
+    out = kafka_records(df, "heartoutput").orderBy("value").collect()
+    assert [f for f in kafka_records(df, "t").columns] == ["key", "value", "topic", "headers"]
+    assert out[1].key == b"dev-1" and out[1].topic == "heartoutput"
+    assert {h.key: bytes(h.value) for h in out[1].headers} == {
+        "source_topic": b"heartinput", "source_partition": b"3", "source_offset": b"17"}
+    assert out[0].key is None and bytes(out[0].value) == b"No Risk of Heart Disease"
