@@ -50,3 +50,11 @@ def verdict(prediction: str | Column, phrases: tuple[str, str]) -> Column:
     other classes included)."""
     prediction = F.col(prediction) if isinstance(prediction, str) else prediction
     return F.when(prediction == 1, phrases[0]).otherwise(phrases[1])
+
+
+def truncate_utc(ts: str | Column, seconds: int) -> Column:
+    """Timestamp floored to a multiple of ``seconds`` since the epoch, i.e.
+    the UTC minute or hour, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / step) * step)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamscore.functions.messages import decode_utf8, with_parsed_fields
+from streamscore.functions.messages import decode_utf8, truncate_utc, with_parsed_fields
 from streamscore.operators.features import complete_features
 from streamscore.schema import (
     CLINICAL_FEATURES, CLINICAL_MESSAGE_SCHEMA, MESSAGE_ID, message_field_name)
@@ -140,7 +140,7 @@ def key_cardinality(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 def verdicts_per_hour(scored: DataFrame, positive_name: str) -> DataFrame:
     """Per hour of create time: distinct scored messages and those predicted 1."""
     distinct = distinct_messages(scored)
-    return distinct.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+    return distinct.groupBy(truncate_utc("timestamp", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("prediction") == 1).alias(positive_name))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamscore.functions.messages import truncate_utc
 from streamscore.schema import ENVELOPE_COLUMNS, MESSAGE_ID
 
 
@@ -45,10 +46,10 @@ def start_minute_counts(stream: DataFrame, folder: str,
     ``folder``; ``minute_counts`` reads the latest value of each group.
     """
     trigger = trigger or {"availableNow": True}
-    minute = F.date_trunc("minute", "timestamp").alias("window_start")
+    minute = truncate_utc("timestamp", 60).alias("window_start")
     deliveries = stream.groupBy(minute).agg(F.count(F.lit(1)).alias("deliveries"))
     keyed = (stream.dropDuplicates(list(MESSAGE_ID))
-             .groupBy(F.date_trunc("minute", "timestamp").alias("window_start"), "key")
+             .groupBy(truncate_utc("timestamp", 60).alias("window_start"), "key")
              .agg(F.count(F.lit(1)).alias("messages")))
     queries = []
     for name, frame in (("deliveries", deliveries), ("keyed", keyed)):
