@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
@@ -12,6 +15,10 @@ from streamscore.operators.features import feature_stages
 from streamscore.schema import TabularSpec
 
 
+# Rows per task in each pass of an iterative fit.
+ROWS_PER_TASK = 100_000
+
+
 def logistic_regression(label: str, max_iter: int, tol: float = 1e-6,
                         features: str = "features", reg_param: float = 0.0) -> LogisticRegression:
     """Binary logistic regression with an intercept and, by default, no
@@ -22,15 +29,45 @@ def logistic_regression(label: str, max_iter: int, tol: float = 1e-6,
                               threshold=0.5)
 
 
-def fit_tabular(train_rows: DataFrame, spec: TabularSpec, max_iter: int = 10,
-                tol: float = 1e-6) -> PipelineModel:
-    """Fit indexer, encoder, assembler and classifier as one pipeline.
+def fit_cached(features: DataFrame, estimator):
+    """Fit ``estimator`` on rows persisted once (memory, spilling to disk).
+
+    The classifier reads its input twice before it caches its own blocks
+    (feature statistics, then blocking); persisting the assembled rows first
+    means the featurizing runs once. Counting them fills the cache and gives
+    the number of rows fitted, which also sets how many tasks each iteration
+    uses (about ``ROWS_PER_TASK`` rows each, merged without a shuffle): every
+    iteration is a pass, and tiny tasks only add scheduling time. Returns
+    (model, rows).
+    """
+    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = cached.count()
+        tasks = max(1, min(cached.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_TASK)))
+        model = estimator.fit(cached.coalesce(tasks))
+    finally:
+        cached.unpersist()
+    return model, rows
+
+
+def fit_tabular_counted(train_rows: DataFrame, spec: TabularSpec, max_iter: int = 10,
+                        tol: float = 1e-6) -> tuple[PipelineModel, int]:
+    """Fit indexer, encoder and assembler, then the classifier on the
+    assembled rows; returns the whole pipeline and the number of rows fitted.
 
     ``train_rows`` should already hold only usable rows (see
     ``features.usable``); the classifier throws on null or negative labels.
     """
-    stages = feature_stages(spec) + [logistic_regression(spec.label, max_iter, tol)]
-    return Pipeline(stages=stages).fit(train_rows)
+    featurizer = Pipeline(stages=feature_stages(spec)).fit(train_rows)
+    assembled = featurizer.transform(train_rows).select("features", spec.label)
+    classifier, rows = fit_cached(assembled, logistic_regression(spec.label, max_iter, tol))
+    return PipelineModel(stages=featurizer.stages + [classifier]), rows
+
+
+def fit_tabular(train_rows: DataFrame, spec: TabularSpec, max_iter: int = 10,
+                tol: float = 1e-6) -> PipelineModel:
+    """The fitted clinical pipeline (see ``fit_tabular_counted``)."""
+    return fit_tabular_counted(train_rows, spec, max_iter, tol)[0]
 
 
 def scored(model, df: DataFrame, keep: list[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from streamscore.operators.features import (
     category_index, category_indexer, category_text, feature_names,
     feature_stages, seen_categories, usable, valid_label)
 from streamscore.operators.metrics import classification_metrics, confusion_cells, metric_row
-from streamscore.operators.models import fit_tabular, scored
+from streamscore.operators.models import fit_tabular, fit_tabular_counted, scored
 from streamscore.plans.sqlparts import category_index_cte, seen_sql, train_sql, usable_sql
 from streamscore.schema import (
     CLINICAL, CLINICAL_CATEGORICAL, CLINICAL_FEATURES, CLINICAL_NUMERIC, TabularSpec)
@@ -98,13 +98,14 @@ def train_tabular_classifier(records: DataFrame, spec: TabularSpec = CLINICAL,
     """
     if profile:
         profile_records(records, spec, profile)
+    records = spread(records)
     train = training_rows(records, spec)
-    model = fit_tabular(train, spec, max_iter=max_iter, tol=tol)
+    model, fitted = fit_tabular_counted(train, spec, max_iter=max_iter, tol=tol)
     if artifact:
         save_pipeline(model, artifact)
     scores = scored(model, test_rows(records, spec), [spec.id_col, spec.label])
     metrics = classification_metrics(scores, spec.label, "prediction")
-    return TrainedTabular(model, scores, metrics, train.count(), artifact)
+    return TrainedTabular(model, scores, metrics, fitted, artifact)
 
 
 # ---------------------------------------------------------------- queries

@@ -20,7 +20,7 @@ from streamscore.functions.split import is_training, split_name
 from streamscore.operators import profiling
 from streamscore.operators import text as tx
 from streamscore.operators.metrics import classification_metrics, confusion_cells, metric_row
-from streamscore.operators.models import logistic_regression, scored
+from streamscore.operators.models import fit_cached, logistic_regression, scored
 from streamscore.plans.sqlparts import train_sql
 from streamscore.schema import REVIEWS, VOCABULARY_LIMIT, TextSpec
 from streamscore.session import run_folder
@@ -75,16 +75,15 @@ def train_text_classifier(records: DataFrame, stop_words: list[str], spec: TextS
     train_docs = docs.where(is_training(spec.id_col))
     source = train_docs if holdout_vocabulary else docs
     featurizer, vocab = tx.fit_featurizer(source, spec.id_col, spec.text, stop_words, limit)
-    featurized = featurizer.transform(docs).select(spec.id_col, spec.label, tx.FEATURES)
-    train = featurized.where(is_training(spec.id_col))
-    test = featurized.where(~is_training(spec.id_col))
+    train = featurizer.transform(train_docs).select(spec.label, tx.FEATURES)
+    test = featurizer.transform(docs.where(~is_training(spec.id_col))).select(
+        spec.id_col, spec.label, tx.FEATURES)
     lr = logistic_regression(spec.label, max_iter, reg_param=reg_param, features=tx.FEATURES)
-    classifier = lr.fit(train)
+    classifier, fitted = fit_cached(train, lr)
     scores = scored(classifier, test, [spec.id_col, spec.label])
     metrics = classification_metrics(scores, spec.label, "prediction")
     vocabulary_size = len(featurizer.stages[2].vocabulary)
-    return TrainedText(featurizer, classifier, scores, metrics,
-                       train_docs.count(), vocabulary_size)
+    return TrainedText(featurizer, classifier, scores, metrics, fitted, vocabulary_size)
 
 
 def save_text_models(trained: TrainedText, featurizer_path: str, classifier_path: str,
