@@ -159,7 +159,8 @@ def _misra_gries(counts: dict, capacity: int) -> dict:
 
 
 def heavy_term_summaries(tokens: DataFrame, tokens_col: str, capacity: int) -> DataFrame:
-    """Per task, a Misra-Gries summary of at most ``capacity`` terms.
+    """Per task, a Misra-Gries summary of at most ``capacity`` terms, plus one
+    row with a null term holding the task's token total.
 
     Each Arrow batch is counted exactly with pandas, merged into the task's
     summary and shrunk again, so task memory is bounded by the summary plus
@@ -167,13 +168,16 @@ def heavy_term_summaries(tokens: DataFrame, tokens_col: str, capacity: int) -> D
     """
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary: dict = {}
+        total = 0
         for batch in batches:
             flat = batch[tokens_col].explode().dropna()
+            total += len(flat)
             for term, n in flat.value_counts(sort=False).items():
                 summary[term] = summary.get(term, 0) + int(n)
             summary = _misra_gries(summary, capacity)
-        yield pd.DataFrame({"term": list(summary.keys()),
-                            "count": pd.Series(list(summary.values()), dtype="int64")})
+        yield pd.DataFrame({"term": list(summary.keys()) + [None],
+                            "count": pd.Series(list(summary.values()) + [total],
+                                               dtype="int64")})
 
     return tokens.select(tokens_col).mapInPandas(summarize, "term string, count bigint")
 
@@ -184,16 +188,18 @@ def heavy_terms(tokens: DataFrame, tokens_col: str, support: float = 0.001,
     occurrences, none below ``error`` x T, each estimate within ``error`` x T
     below the truth.
 
-    Task summaries are merged the same way as within a task: summed by term
-    (a distributed aggregation over at most capacity x tasks rows), then
-    shrunk by the (capacity+1)-th largest sum.
+    The corpus is tokenized once: the task summaries (at most capacity + 1
+    rows per task) are checkpointed, then merged the same way as within a
+    task, summed by term and shrunk by the (capacity+1)-th largest sum.
     """
     capacity = int(1.0 / error) + 1
-    total = tokens.agg(F.sum(F.size(tokens_col)).alias("t")).collect()[0]["t"] or 0
-    sums = (heavy_term_summaries(tokens, tokens_col, capacity)
+    shared_folder(tokens.sparkSession)
+    summaries = heavy_term_summaries(tokens, tokens_col, capacity).checkpoint(eager=True)
+    total = summaries.where(F.col("term").isNull()).agg(F.sum("count")).first()[0] or 0
+    sums = (summaries.where(F.col("term").isNotNull())
             .groupBy("term").agg(F.sum("count").alias("count")))
-    cut_row = (sums.orderBy(F.desc("count")).limit(capacity + 1)
-               .agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m")).collect()[0])
+    top = rank_with_limit(sums, [F.desc("count"), F.asc("term")], capacity + 1, "rank")
+    cut_row = top.agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m")).collect()[0]
     cut = cut_row["m"] if cut_row["n"] > capacity else 0
     estimates = sums.select("term", (F.col("count") - F.lit(cut)).alias("estimated_count"))
     return (estimates.where(F.col("estimated_count") > F.lit(error * total))
