@@ -125,3 +125,14 @@ def test_review_confusion_cells_sum_to_label_counts(spark, small):
     for label in (0, 1):
         assert sum(c.rows for c in cells if c.label == label) == \
             sum(1 for s in scores if s.label == label)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_skipped_plus_used_equals_loaded(spark, request, which):
+    folder = request.getfixturevalue(which)
+    skipped = clinical.heart_skipped_records(spark, folder)
+    counts = {r.stage: r.row_count for r in clinical.heart_row_counts(spark, folder).collect()}
+    assert skipped.count() + counts["featurized_train"] + counts["scored_test"] == counts["loaded"]
+    trained = clinical.train_tabular_classifier(clinical.load_records(spark, folder)).summary().first()
+    assert (trained.train_rows, trained.test_rows) == (counts["featurized_train"],
+                                                       counts["scored_test"])
