@@ -98,12 +98,25 @@ def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     """(term, term_index, corpus_count, doc_freq) of the ``limit`` most frequent
     terms, ranked by total count descending, then term in code-point order.
 
-    The ranking is an exact distributed rank (see ``ranking``), so no task
-    ever holds more than its share of the term table.
+    Only terms that can make the cut are ranked: a histogram of total counts
+    (one row per distinct count, of which at most ``limit`` are needed) gives
+    the smallest count c that still fits, and only terms counted at least c
+    times go into the exact distributed rank (see ``ranking``). No task ever
+    holds more than its share of the term table.
     """
     terms = counts.groupBy("term").agg(F.sum("term_count").alias("corpus_count"),
                                        F.count(F.lit(1)).alias("doc_freq"))
-    ranked = rank_with_limit(terms, [F.desc("corpus_count"), F.asc("term")], limit, "term_index")
+    histogram = terms.groupBy("corpus_count").agg(F.count(F.lit(1)).alias("terms"))
+    levels = rank_with_limit(histogram, [F.desc("corpus_count")], limit, "level").select(
+        "corpus_count", "terms").collect()
+    floor, kept = 0, 0
+    for row in sorted(levels, key=lambda r: -r["corpus_count"]):
+        floor, kept = row["corpus_count"], kept + row["terms"]
+        if kept >= limit:
+            break
+    candidates = terms.where(F.col("corpus_count") >= floor)
+    ranked = rank_with_limit(candidates, [F.desc("corpus_count"), F.asc("term")], limit,
+                             "term_index")
     return ranked.select("term", "term_index", "corpus_count", "doc_freq")
 
 

@@ -108,3 +108,13 @@ def test_heavy_terms_on_reviews(spark, small):
     for term, r in got.items():
         assert exact[term] - 0.0005 * total <= r.estimated_count <= exact[term]
         assert r.total_tokens == total
+
+
+def test_vocabulary_cap_inside_a_count_level(spark):
+    docs = spark.createDataFrame([(1, "x x x x x y y y z z z w w w v")], "id long, t string")
+    counts = tx.term_counts(tx.filtered_tokens(docs, "t", []), "id")
+    kept = tx.vocabulary(counts, limit=3).orderBy("term_index").collect()
+    assert [(r.term, r.term_index, r.corpus_count) for r in kept] == [
+        ("x", 0, 5), ("w", 1, 3), ("y", 2, 3)]
+    everything = tx.vocabulary(counts, limit=100).orderBy("term_index").collect()
+    assert [r.term for r in everything] == ["x", "w", "y", "z", "v"]
