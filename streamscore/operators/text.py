@@ -99,7 +99,7 @@ def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     terms, ranked by total count descending, then term in code-point order.
 
     Only terms that can make the cut are ranked: a histogram of total counts
-    (one row per distinct count, of which at most ``limit`` are needed) gives
+    (one row per distinct count, of which at most ``limit`` are read) gives
     the smallest count c that still fits, and only terms counted at least c
     times go into the exact distributed rank (see ``ranking``). No task ever
     holds more than its share of the term table.
@@ -107,8 +107,9 @@ def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     terms = counts.groupBy("term").agg(F.sum("term_count").alias("corpus_count"),
                                        F.count(F.lit(1)).alias("doc_freq"))
     histogram = terms.groupBy("corpus_count").agg(F.count(F.lit(1)).alias("terms"))
-    levels = rank_with_limit(histogram, [F.desc("corpus_count")], limit, "level").select(
-        "corpus_count", "terms").collect()
+    # One small row per distinct count value, and counts are sums of
+    # occurrences, so there are at most about sqrt(2 x tokens) of them.
+    levels = histogram.orderBy(F.desc("corpus_count")).limit(limit).collect()
     floor, kept = 0, 0
     for row in sorted(levels, key=lambda r: -r["corpus_count"]):
         floor, kept = row["corpus_count"], kept + row["terms"]
