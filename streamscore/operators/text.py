@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     CountVectorizerModel, ElementwiseProduct, StopWordsRemover, Tokenizer)
@@ -106,18 +107,24 @@ def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     """
     terms = counts.groupBy("term").agg(F.sum("term_count").alias("corpus_count"),
                                        F.count(F.lit(1)).alias("doc_freq"))
-    histogram = terms.groupBy("corpus_count").agg(F.count(F.lit(1)).alias("terms"))
-    # One small row per distinct count value, and counts are sums of
-    # occurrences, so there are at most about sqrt(2 x tokens) of them.
-    levels = histogram.orderBy(F.desc("corpus_count")).limit(limit).collect()
-    floor, kept = 0, 0
-    for row in sorted(levels, key=lambda r: -r["corpus_count"]):
-        floor, kept = row["corpus_count"], kept + row["terms"]
-        if kept >= limit:
-            break
-    candidates = terms.where(F.col("corpus_count") >= floor)
-    ranked = rank_with_limit(candidates, [F.desc("corpus_count"), F.asc("term")], limit,
-                             "term_index")
+    # Read twice below; the ranked result is checkpointed, so the cache is
+    # released before returning.
+    terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        histogram = terms.groupBy("corpus_count").agg(F.count(F.lit(1)).alias("terms"))
+        # One small row per distinct count value, and counts are sums of
+        # occurrences, so there are at most about sqrt(2 x tokens) of them.
+        levels = histogram.orderBy(F.desc("corpus_count")).limit(limit).collect()
+        floor, kept = 0, 0
+        for row in sorted(levels, key=lambda r: -r["corpus_count"]):
+            floor, kept = row["corpus_count"], kept + row["terms"]
+            if kept >= limit:
+                break
+        candidates = terms.where(F.col("corpus_count") >= floor)
+        ranked = rank_with_limit(candidates, [F.desc("corpus_count"), F.asc("term")], limit,
+                                 "term_index")
+    finally:
+        terms.unpersist()
     return ranked.select("term", "term_index", "corpus_count", "doc_freq")
 
 
