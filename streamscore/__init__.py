@@ -2,4 +2,4 @@
 message streams with the saved models, all as Spark DataFrame, MLlib and
 Structured Streaming jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

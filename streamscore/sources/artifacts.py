@@ -62,8 +62,11 @@ def data_version(*frames) -> str:
 
 
 def _entry(spark, kind: str, version: str) -> str:
+    """Registry file of an artifact kind; the library version is part of the
+    name, so a new release never serves an artifact fitted by older code."""
+    from streamscore import __version__
     from streamscore.session import shared_folder
-    return f"{shared_folder(spark)}/registry/{kind}-{version}"
+    return f"{shared_folder(spark)}/registry/{__version__}/{kind}-{version}"
 
 
 def publish(spark, kind: str, version: str, paths: list[str]) -> None:
