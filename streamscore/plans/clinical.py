@@ -447,7 +447,7 @@ def heart_serving_drift(spark: SparkSession, folder: str) -> DataFrame:
     records = load_records(spark, folder)
     train = training_rows(records)
     indexer = category_indexer(CLINICAL).fit(train)
-    served = parsed_clinical(heart_topic(spark, folder)).where(
+    served = parsed_clinical(heart_topic(spark, folder, heavy=True)).where(
         accepted_clinical(seen_categories(indexer, CLINICAL)))
 
     def profile(df, side):

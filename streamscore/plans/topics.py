@@ -34,12 +34,17 @@ def topic_files(folder: str, table: str) -> FileTransport:
     return FileTransport(folder, f"{table}.parquet")
 
 
-def heart_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_topic(spark, topic_files(folder, HEART_MESSAGES), CLINICAL_INPUT_TOPIC))
+def heart_topic(spark: SparkSession, folder: str, heavy: bool = False) -> DataFrame:
+    """The clinical topic as a table; ``heavy`` spreads a topic stored in
+    few files over the cores before per-message parsing and scoring."""
+    messages = read_topic(spark, topic_files(folder, HEART_MESSAGES), CLINICAL_INPUT_TOPIC)
+    return spread(messages) if heavy else messages
 
 
-def review_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_topic(spark, topic_files(folder, REVIEW_MESSAGES), REVIEW_INPUT_TOPIC))
+def review_topic(spark: SparkSession, folder: str, heavy: bool = False) -> DataFrame:
+    """The review topic as a table; ``heavy`` as for ``heart_topic``."""
+    messages = read_topic(spark, topic_files(folder, REVIEW_MESSAGES), REVIEW_INPUT_TOPIC)
+    return spread(messages) if heavy else messages
 
 
 def clinical_artifact(spark: SparkSession, folder: str) -> str:
@@ -81,7 +86,8 @@ def heart_message_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def heart_message_parse(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven clinical fields parsed from each message's JSON value."""
-    return msg.parsed_clinical(heart_topic(spark, folder), ("topic", "partition", "offset"))
+    return msg.parsed_clinical(heart_topic(spark, folder, heavy=True),
+                               ("topic", "partition", "offset"))
 
 
 def review_message_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +101,7 @@ def heart_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     written to a quarantine table."""
     records = clinical.load_records(spark, folder)
     indexer = category_indexer(CLINICAL).fit(clinical.training_rows(records))
-    parsed = msg.parsed_clinical(heart_topic(spark, folder),
+    parsed = msg.parsed_clinical(heart_topic(spark, folder, heavy=True),
                                  ("topic", "partition", "offset", "key", "value"))
     reason = msg.clinical_reject_reason(seen_categories(indexer, CLINICAL))
     rejects = parsed.select("topic", "partition", "offset", "key", reason.alias("reason")) \
@@ -116,12 +122,13 @@ def review_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored_heart(spark: SparkSession, folder: str) -> DataFrame:
     model = load_pipeline(clinical_artifact(spark, folder))
-    return serve.clinical_verdicts(heart_topic(spark, folder), model)
+    return serve.clinical_verdicts(heart_topic(spark, folder, heavy=True), model)
 
 
 def _scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     featurizer_path, classifier_path = review_artifacts(spark, folder)
-    return serve.review_verdicts(review_topic(spark, folder), load_pipeline(featurizer_path),
+    return serve.review_verdicts(review_topic(spark, folder, heavy=True),
+                                 load_pipeline(featurizer_path),
                                  load_classifier(classifier_path))
 
 
