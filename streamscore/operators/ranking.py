@@ -18,7 +18,7 @@ from streamscore.session import shared_folder
 
 def rank_with_limit(df: DataFrame, order: list[Column], limit: int, rank_col: str) -> DataFrame:
     """Rows whose 0-based rank under ``order`` is below ``limit``, with that
-    rank in ``rank_col``. ``order`` must be a total order (ties broken by a
+    rank (bigint) in ``rank_col``. ``order`` must be a total order (ties broken by a
     unique column) for the ranks to be unique."""
     spark = df.sparkSession
     shared_folder(spark)
@@ -39,7 +39,7 @@ def rank_with_limit(df: DataFrame, order: list[Column], limit: int, rank_col: st
         return ranged.where(F.lit(False)).withColumn(rank_col, F.lit(0).cast("int")).drop(
             "_part", "_row")
     shift = F.create_map(*[x for part, off in offsets.items() for x in (F.lit(part), F.lit(off))])
-    rank = (shift[F.col("_part")] + F.col("_row")).cast("int")
+    rank = (shift[F.col("_part")] + F.col("_row")).cast("bigint")
     return (ranged.where(F.col("_part").isin(list(offsets)))
             .withColumn(rank_col, rank).where(F.col(rank_col) < limit)
             .drop("_part", "_row"))

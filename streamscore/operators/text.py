@@ -125,7 +125,8 @@ def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
                                  "term_index")
     finally:
         terms.unpersist()
-    return ranked.select("term", "term_index", "corpus_count", "doc_freq")
+    return ranked.select("term", F.col("term_index").cast("int").alias("term_index"),
+                         "corpus_count", "doc_freq")
 
 
 def idf(doc_freq: Column | str, n_docs: int) -> Column:
