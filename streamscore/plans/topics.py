@@ -335,3 +335,28 @@ SELECT date_trunc('minute', "timestamp") AS window_start, count(*) AS deliveries
        count(DISTINCT key) AS devices
 FROM heart_messages GROUP BY 1
 """
+
+
+def review_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of create time: distinct scored review messages, their
+    filtered tokens, how many of those the trained vocabulary knows, and that
+    share, to see served text drift away from the training corpus."""
+    from pyspark.ml.functions import vector_to_array
+
+    from streamscore.functions.messages import decode_utf8, truncate_utc
+    from streamscore.operators import text as tx
+
+    featurizer_path, _ = review_artifacts(spark, folder)
+    featurizer = load_pipeline(featurizer_path)
+    texts = msg.distinct_messages(review_topic(spark, folder, heavy=True)).where(
+        F.col("value").isNotNull()).select("timestamp", decode_utf8("value").alias("review"))
+    counted = featurizer.transform(texts).select(
+        truncate_utc("timestamp", 3600).alias("hour_start"),
+        F.size(tx.FILTERED).alias("tokens"),
+        F.aggregate(vector_to_array(tx.COUNTS), F.lit(0.0), lambda a, x: a + x).alias("known"))
+    return counted.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.sum("known").cast("bigint").alias("known_tokens"),
+    ).withColumn("coverage", F.try_divide(F.col("known_tokens").cast("double"),
+                                          F.col("tokens").cast("double")))

@@ -136,3 +136,24 @@ def test_skipped_plus_used_equals_loaded(spark, request, which):
     trained = clinical.train_tabular_classifier(clinical.load_records(spark, folder)).summary().first()
     assert (trained.train_rows, trained.test_rows) == (counts["featurized_train"],
                                                        counts["scored_test"])
+
+
+def test_vocabulary_coverage_by_brute_force(spark, small):
+    from streamscore.operators import text as tx
+    from streamscore.sources.artifacts import load_pipeline
+
+    featurizer = load_pipeline(topics.review_artifacts(spark, small)[0])
+    vocabulary = set(featurizer.stages[2].vocabulary)
+    messages = topics.review_topic(spark, small).dropDuplicates(
+        ["topic", "partition", "offset"]).where("value IS NOT NULL")
+    tokens = tx.filtered_tokens(messages.selectExpr("timestamp", "CAST(value AS STRING) AS t"),
+                                "t", reviews.load_stop_words(spark, small)).collect()
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in tokens:
+        hour = r.timestamp.replace(minute=0, second=0, microsecond=0)
+        want[hour][0] += 1
+        want[hour][1] += len(r.filtered_words)
+        want[hour][2] += sum(1 for t in r.filtered_words if t in vocabulary)
+    got = {r.hour_start: [r.messages, r.tokens, r.known_tokens]
+           for r in topics.review_vocabulary_coverage(spark, small).collect()}
+    assert got == dict(want)
