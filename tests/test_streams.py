@@ -91,3 +91,26 @@ def test_quantiles_within_rank_tolerance(spark, odd):
             lo = values[max(0, int(q * n - 0.01 * n) - 1)]
             hi = values[min(n - 1, int(q * n + 0.01 * n) + 1)]
             assert lo <= got <= hi
+
+
+def test_monitors_keep_state_across_restarts(spark, odd):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    messages = read_table(spark, odd, "heart_messages").select(*ENVELOPE_COLUMNS)
+    # Copies of one message land in both installments, so the second run must
+    # remember offsets and window counts from the first.
+    installments = [messages.where(F.col("offset") % 2 == 0), messages]
+    for part in installments:
+        part.write.mode("append").parquet(f"{work}/inbox")
+        stream = stream_topic(spark, FileTransport(f"{work}/inbox"), CLINICAL_INPUT_TOPIC)
+        serve.run_to_end(monitor.start_dedup(stream, f"{work}/dedup", f"{work}/ck"))
+        for q in monitor.start_minute_counts(stream, f"{work}/minutes"):
+            serve.run_to_end(q)
+    delivered = installments[0].unionByName(installments[1])
+    assert as_rows(spark.read.parquet(f"{work}/dedup").collect()) == \
+        as_rows(delivered.distinct().collect())
+    want = delivered.groupBy(F.date_trunc("minute", "timestamp").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("topic", "partition", "offset").alias("messages"),
+        F.count_distinct("key").alias("devices"))
+    assert as_rows(monitor.minute_counts(spark, f"{work}/minutes").collect()) == \
+        as_rows(want.collect())
