@@ -34,15 +34,20 @@ def fit_cached(features: DataFrame, estimator):
 
     The classifier reads its input twice before it caches its own blocks
     (feature statistics, then blocking); persisting the assembled rows first
-    means the featurizing runs once. Counting them fills the cache and gives
-    the number of rows fitted, which also sets how many tasks each iteration
+    means the featurizing runs once. Counting them per label fills the cache,
+    refuses training rows that lack label 0 or 1 (a binary fit would
+    otherwise degenerate silently) and gives the number of rows fitted, which also sets how many tasks each iteration
     uses (about ``ROWS_PER_TASK`` rows each, merged without a shuffle): every
     iteration is a pass, and tiny tasks only add scheduling time. Returns
     (model, rows).
     """
     cached = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = cached.count()
+        label = estimator.getLabelCol()
+        per_label = {r[0]: r[1] for r in cached.groupBy(label).count().collect()}
+        if not {0, 1} <= set(per_label):
+            raise ValueError(f"training rows need both labels 0 and 1, found {per_label}")
+        rows = sum(per_label.values())
         tasks = max(1, min(cached.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_TASK)))
         model = estimator.fit(cached.coalesce(tasks))
     finally:

@@ -121,3 +121,10 @@ def test_converged_clinical_scores_match_newton(spark, request, which):
     got = {r.record_id: r.probability for r in clinical.heart_converged_scores(spark, folder).collect()}
     assert set(got) == set(want)
     assert max(abs(got[i] - want[i]) for i in got) < 1e-6
+
+
+def test_fit_refuses_a_single_label(spark):
+    spec = TabularSpec("id", (), ("x",), "y")
+    df = spark.createDataFrame([(1, 1.0, 1.0), (2, 2.0, 1.0)], "id long, x double, y double")
+    with pytest.raises(ValueError, match="both labels"):
+        fit_tabular(df, spec)
