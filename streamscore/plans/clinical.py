@@ -464,3 +464,18 @@ def heart_serving_drift(spark: SparkSession, folder: str) -> DataFrame:
     both = profile(train, "train").join(profile(served, "served"), "feature")
     return both.withColumn(
         "mean_shift", F.col("served_mean") - F.col("train_mean"))
+
+
+def heart_model_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Reliability of the clinical model's probabilities on the test split:
+    per probability bin [k/bins, (k+1)/bins), the scored records, their mean
+    predicted risk and the observed share with target 1."""
+    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL)
+    scores = trained.scores
+    bin_index = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return scores.groupBy(bin_index.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("target")).alias("observed_risk"),
+    ).select((F.col("bin") / bins).alias("bin_start"), ((F.col("bin") + 1) / bins).alias("bin_end"),
+             "rows", "mean_probability", "observed_risk")

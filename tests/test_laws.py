@@ -157,3 +157,16 @@ def test_vocabulary_coverage_by_brute_force(spark, small):
     got = {r.hour_start: [r.messages, r.tokens, r.known_tokens]
            for r in topics.review_vocabulary_coverage(spark, small).collect()}
     assert got == dict(want)
+
+
+def test_calibration_by_brute_force(spark, small):
+    scores = clinical.heart_test_scores(spark, small).collect()
+    want = defaultdict(list)
+    for r in scores:
+        want[min(int(r.probability * 10), 9)].append(r)
+    got = {round(r.bin_start * 10): r for r in clinical.heart_model_calibration(spark, small).collect()}
+    assert set(got) == set(want)
+    for k, rows in want.items():
+        assert got[k].rows == len(rows)
+        assert got[k].mean_probability == pytest.approx(sum(r.probability for r in rows) / len(rows))
+        assert got[k].observed_risk == pytest.approx(sum(r.target for r in rows) / len(rows))
