@@ -360,3 +360,31 @@ def review_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("known").cast("bigint").alias("known_tokens"),
     ).withColumn("coverage", F.try_divide(F.col("known_tokens").cast("double"),
                                           F.col("tokens").cast("double")))
+
+
+def review_serving_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of the text being served against the training reviews: per
+    source ('training' or the hour of create time), texts, mean and maximum
+    length in tokens, and the shares of empty, blank and JSON-looking texts,
+    to catch producers that change what they send."""
+    from streamscore.functions.messages import decode_utf8, truncate_utc
+    from streamscore.operators import text as tx
+
+    def shape(texts: DataFrame) -> DataFrame:
+        words = tx.tokenizer("review").transform(texts)
+        trimmed = F.trim(F.regexp_replace("review", r"\s", " "))
+        return words.groupBy("source").agg(
+            F.count(F.lit(1)).alias("texts"),
+            F.avg(F.size(tx.WORDS)).alias("mean_tokens"),
+            F.max(F.size(tx.WORDS)).alias("max_tokens"),
+            F.avg((F.col("review") == "").cast("double")).alias("empty_share"),
+            F.avg(((F.col("review") != "") & (trimmed == "")).cast("double")).alias("blank_share"),
+            F.avg(trimmed.startswith("{").cast("double")).alias("json_share"))
+
+    training = reviews.documents(reviews.load_reviews(spark, folder)).select(
+        F.lit("training").alias("source"), "review")
+    served = msg.distinct_messages(review_topic(spark, folder, heavy=True)).where(
+        F.col("value").isNotNull()).select(
+        F.date_format(truncate_utc("timestamp", 3600), "yyyy-MM-dd'T'HH:00'Z'").alias("source"),
+        decode_utf8("value").alias("review"))
+    return shape(training).unionByName(shape(served))

@@ -170,3 +170,24 @@ def test_calibration_by_brute_force(spark, small):
         assert got[k].rows == len(rows)
         assert got[k].mean_probability == pytest.approx(sum(r.probability for r in rows) / len(rows))
         assert got[k].observed_risk == pytest.approx(sum(r.target for r in rows) / len(rows))
+
+
+def test_review_serving_drift_by_brute_force(spark, small):
+    import re
+
+    got = {r.source: r for r in topics.review_serving_drift(spark, small).collect()}
+    seen, served = set(), defaultdict(list)
+    for r in topics.review_topic(spark, small).collect():
+        pos = (r.topic, r.partition, r.offset)
+        if r.value is None or pos in seen:
+            continue
+        seen.add(pos)
+        served[r.timestamp.strftime("%Y-%m-%dT%H:00Z")].append(
+            bytes(r.value).decode("utf-8", errors="replace"))
+    assert set(got) == set(served) | {"training"}
+    for hour, texts in served.items():
+        row = got[hour]
+        assert row.texts == len(texts)
+        blank = [t for t in texts if t and not re.sub(r"[ \t\n\x0b\f\r]", "", t)]
+        assert row.empty_share == pytest.approx(sum(1 for t in texts if t == "") / len(texts))
+        assert row.blank_share == pytest.approx(len(blank) / len(texts))
