@@ -13,36 +13,40 @@ def decode_utf8(column: str | Column) -> Column:
     return column.cast("string")
 
 
-def parse_json_record(text: str | Column, schema: T.StructType) -> Column:
-    """Parse a JSON object under ``schema``.
-
-    Field names match exactly, case included, after JSON unescaping; a number
-    gives its double, 'NaN' and '(-)Infinity' strings give those values, any
-    other type gives null, extra fields are ignored, and text that is not one
-    JSON object gives null in every field.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
-
-
 def with_parsed_fields(df: DataFrame, text_col: str, schema: T.StructType,
                        names: dict[str, str]) -> DataFrame:
-    """Add one column per schema field, parsed from ``text_col``.
+    """Add one double column per schema field, parsed from ``text_col``.
 
-    The JSON text is parsed once per row: the struct is produced by a
-    generator, so filters that later refer to the fields (such as a model's
-    invalid-row filters) cannot be pushed below the parse and copy it.
+    Field names match exactly, case included, after JSON unescaping. A number
+    gives its double, the strings 'NaN', 'Infinity' and '-Infinity' give those
+    values, any other value gives null, and extra fields are ignored. Text that
+    is not one strict JSON object, with nothing after it, gives null in every
+    field: the text is read as the first of two array elements, so anything
+    left over breaks the array or adds to it.
+
+    The text is parsed once per row: a generator holds the parsed value, so
+    filters on the fields cannot be pushed below the parse and copy it.
     ``names`` maps JSON field names to output column names.
     """
-    parsed = F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE"})
-    record = F.coalesce(parsed, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                           for f in schema.fields]))
+    element = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields]
+                           + [T.StructField("_end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit(',{"_end":1}]')),
+                         T.ArrayType(element), {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                                "allowNonNumericNumbers": "false"})
     keep = [F.col(f"`{c}`") for c in df.columns]
-    exploded = df.select(*keep, F.inline(F.array(record)))
-    return exploded.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        *[F.col(f"`{f.name}`").alias(names.get(f.name, f.name)) for f in schema.fields],
-    )
+    rows = df.select(*keep, F.explode_outer(F.array(parsed)).alias("_parsed"))
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))["_end"] == 1)
+
+    def number(name: str) -> Column:
+        value = F.get("_parsed", F.lit(0))[name]
+        kind = F.schema_of_variant(value)
+        text = F.try_variant_get(value, "$", "string")
+        return F.when(whole & kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+                      | whole & (kind == "STRING") & text.isin("NaN", "Infinity", "-Infinity"),
+                      F.try_variant_get(value, "$", "double"))
+
+    return rows.select(*keep, *[number(f.name).alias(names.get(f.name, f.name))
+                                for f in schema.fields])
 
 
 def verdict(prediction: str | Column, phrases: tuple[str, str]) -> Column:

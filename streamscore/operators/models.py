@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,10 +13,6 @@ from streamscore.operators.features import feature_stages
 from streamscore.schema import TabularSpec
 
 
-# Rows per task in each pass of an iterative fit.
-ROWS_PER_TASK = 100_000
-
-
 def logistic_regression(label: str, max_iter: int, tol: float = 1e-6,
                         features: str = "features", reg_param: float = 0.0) -> LogisticRegression:
     """Binary logistic regression with an intercept and, by default, no
@@ -36,10 +30,8 @@ def fit_cached(features: DataFrame, estimator):
     (feature statistics, then blocking); persisting the assembled rows first
     means the featurizing runs once. Counting them per label fills the cache,
     refuses training rows that lack label 0 or 1 (a binary fit would
-    otherwise degenerate silently) and gives the number of rows fitted, which also sets how many tasks each iteration
-    uses (about ``ROWS_PER_TASK`` rows each, merged without a shuffle): every
-    iteration is a pass, and tiny tasks only add scheduling time. Returns
-    (model, rows).
+    otherwise degenerate silently) and gives the number of rows fitted.
+    Returns (model, rows).
     """
     cached = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -48,8 +40,7 @@ def fit_cached(features: DataFrame, estimator):
         if not {0, 1} <= set(per_label):
             raise ValueError(f"training rows need both labels 0 and 1, found {per_label}")
         rows = sum(per_label.values())
-        tasks = max(1, min(cached.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_TASK)))
-        model = estimator.fit(cached.coalesce(tasks))
+        model = estimator.fit(cached)
     finally:
         cached.unpersist()
     return model, rows

@@ -27,7 +27,7 @@ from streamscore.schema import (
     CLINICAL, CLINICAL_CATEGORICAL, CLINICAL_FEATURES, CLINICAL_NUMERIC, TabularSpec)
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import data_version, load_pipeline, publish, save_pipeline
-from streamscore.sources.tables import read_table, spread, write_side_table
+from streamscore.sources.tables import read_table, write_side_table
 
 RECORDS = "heart_records"
 # Registry name of the clinical job's artifact.
@@ -42,12 +42,6 @@ def load_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RECORDS)
 
 
-def training_input(spark: SparkSession, folder: str) -> DataFrame:
-    """Records for a fit, spread over the cluster's cores when the table
-    arrives in fewer partitions (each iteration of the fit is a pass)."""
-    return spread(load_records(spark, folder))
-
-
 def training_rows(records: DataFrame, spec: TabularSpec = CLINICAL) -> DataFrame:
     """Usable rows of the training split."""
     return records.where(is_training(spec.id_col) & usable(spec))
@@ -98,7 +92,6 @@ def train_tabular_classifier(records: DataFrame, spec: TabularSpec = CLINICAL,
     """
     if profile:
         profile_records(records, spec, profile)
-    records = spread(records)
     train = training_rows(records, spec)
     model, fitted = fit_tabular_counted(train, spec, max_iter=max_iter, tol=tol)
     if artifact:
@@ -114,7 +107,7 @@ def train_tabular_classifier(records: DataFrame, spec: TabularSpec = CLINICAL,
 def train_heart_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate and save the clinical classifier; one metrics row."""
     work = run_folder(spark, "clinical-training")
-    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL,
+    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL,
                                        artifact=f"{work}/model", profile=f"{work}/profile")
     publish(spark, ARTIFACT_KIND, data_version(load_records(spark, folder)), [f"{work}/model"])
     return trained.summary()
@@ -358,19 +351,19 @@ FROM heart_records GROUP BY 1
 
 def heart_test_scores(spark: SparkSession, folder: str) -> DataFrame:
     """P(1) and prediction of each scored test record beside its label."""
-    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL)
+    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL)
     return trained.scores.select("record_id", "target", "probability", "prediction")
 
 
 def heart_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The four confusion cells of the fitted model on the test split."""
-    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL)
+    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL)
     return confusion_cells(trained.scores, "target", "prediction", "double")
 
 
 def heart_converged_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Test scores of the clinical model fitted to convergence."""
-    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL,
+    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL,
                                        max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL)
     return trained.scores.select("record_id", "probability", "prediction")
 
@@ -404,7 +397,7 @@ HAVING count(*) >= 20 AND sum(target) > 0 AND sum(target) < count(*)
 
 def heart_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save over an earlier artifact, load it back and compare test scores."""
-    records = training_input(spark, folder)
+    records = load_records(spark, folder)
     path = f"{run_folder(spark, 'clinical-roundtrip')}/model"
     earlier = fit_tabular(training_rows(records), CLINICAL, max_iter=1)
     save_pipeline(earlier, path)
@@ -441,13 +434,14 @@ def heart_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def heart_serving_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature: mean and share of zeros among usable training rows and
-    among scorable messages, to see when served data drifts from training."""
-    from streamscore.operators.messages import accepted_clinical, parsed_clinical
+    among scorable messages, redelivered copies once, to see when served data drifts from training."""
+    from streamscore.operators.messages import (
+        accepted_clinical, distinct_messages, parsed_clinical)
     from streamscore.plans.topics import heart_topic
     records = load_records(spark, folder)
     train = training_rows(records)
     indexer = category_indexer(CLINICAL).fit(train)
-    served = parsed_clinical(heart_topic(spark, folder, heavy=True)).where(
+    served = parsed_clinical(distinct_messages(heart_topic(spark, folder))).where(
         accepted_clinical(seen_categories(indexer, CLINICAL)))
 
     def profile(df, side):
@@ -470,7 +464,7 @@ def heart_model_calibration(spark: SparkSession, folder: str, bins: int = 10) ->
     """Reliability of the clinical model's probabilities on the test split:
     per probability bin [k/bins, (k+1)/bins), the scored records, their mean
     predicted risk and the observed share with target 1."""
-    trained = train_tabular_classifier(training_input(spark, folder), CLINICAL)
+    trained = train_tabular_classifier(load_records(spark, folder), CLINICAL)
     scores = trained.scores
     bin_index = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
     return scores.groupBy(bin_index.alias("bin")).agg(

@@ -26,7 +26,7 @@ from streamscore.schema import REVIEWS, VOCABULARY_LIMIT, TextSpec
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import (
     data_version, load_classifier, load_pipeline, publish, save_classifier, save_pipeline)
-from streamscore.sources.tables import read_table, spread
+from streamscore.sources.tables import read_table
 
 RECORDS = "review_records"
 STOP_WORDS = "stop_words"
@@ -45,8 +45,8 @@ def load_stop_words(spark: SparkSession, folder: str) -> list[str]:
 
 def documents(records: DataFrame, spec: TextSpec = REVIEWS) -> DataFrame:
     """Rows the text job trains on: non-null text and label 0 or 1."""
-    return spread(records.where(F.col(spec.text).isNotNull()
-                                & F.coalesce(F.col(spec.label).isin(0, 1), F.lit(False))))
+    return records.where(F.col(spec.text).isNotNull()
+                         & F.coalesce(F.col(spec.label).isin(0, 1), F.lit(False)))
 
 
 @dataclass
@@ -188,7 +188,7 @@ FROM review_records
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-case whitespace tokens of each non-null review."""
-    reviews = spread(load_reviews(spark, folder).where(F.col("review").isNotNull()))
+    reviews = load_reviews(spark, folder).where(F.col("review").isNotNull())
     return tx.tokenizer("review").transform(reviews).select(
         "review_id", F.col(tx.WORDS).alias("tokens"))
 
@@ -210,7 +210,7 @@ STOP_CTE = "sw AS (SELECT list(lower(word)) AS words FROM stop_words)"
 
 def review_filtered_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's tokens without stop words, order and repeats kept."""
-    reviews = spread(load_reviews(spark, folder).where(F.col("review").isNotNull()))
+    reviews = load_reviews(spark, folder).where(F.col("review").isNotNull())
     return tx.filtered_tokens(reviews, "review", load_stop_words(spark, folder)).select(
         "review_id", F.col(tx.FILTERED).alias("tokens"))
 
@@ -337,7 +337,7 @@ def review_heavy_terms_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Review length in tokens per label value."""
-    reviews = spread(load_reviews(spark, folder).where(F.col("review").isNotNull()))
+    reviews = load_reviews(spark, folder).where(F.col("review").isNotNull())
     lengths = tx.tokenizer("review").transform(reviews).select(
         "label", F.size(tx.WORDS).alias("n"))
     return lengths.groupBy("label").agg(
@@ -425,8 +425,8 @@ UNION ALL SELECT 'test', count(*) FROM review_records
 def documents_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weights of every shared document with text, vocabulary and IDF
     learned over all of them."""
-    docs = spread(read_table(spark, folder, "documents").where(F.col("text").isNotNull())
-                  .select("doc_id", F.col("text").alias("review")))
+    docs = read_table(spark, folder, "documents").where(F.col("text").isNotNull()).select(
+        "doc_id", F.col("text").alias("review"))
     tokens = tx.filtered_tokens(docs, "review", load_stop_words(spark, folder))
     counts = tx.stored_term_counts(tokens, "doc_id")
     return tx.tfidf(counts, tx.vocabulary(counts), docs.count()).select(

@@ -1,7 +1,7 @@
 """Reusable fragments of the DuckDB SQL statements that state what
 the queries return."""
 
-from streamscore.schema import CLINICAL_CATEGORICAL, CLINICAL_FEATURES, CLINICAL_NUMERIC
+from streamscore.schema import CLINICAL_CATEGORICAL, CLINICAL_FEATURES
 
 
 def train_sql(key: str) -> str:
@@ -40,4 +40,3 @@ def seen_sql(alias: str = "") -> str:
         f" WHERE column_name = '{c}')" for c in CLINICAL_CATEGORICAL) + ")"
 
 
-NUMERIC = CLINICAL_NUMERIC

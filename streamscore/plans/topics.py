@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.functions.messages import decode_utf8, truncate_utc
+from streamscore.functions.split import is_training
 from streamscore.operators import messages as msg
 from streamscore.operators import text as tx
 from streamscore.operators.features import category_indexer, seen_categories
@@ -24,7 +25,7 @@ from streamscore.schema import (
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import (
     data_version, load_classifier, load_pipeline, lookup, publish)
-from streamscore.sources.tables import spread, write_side_table
+from streamscore.sources.tables import write_side_table
 from streamscore.sources.topics import FileTransport, read_topic, stream_topic, topic_folder
 from streamscore.streaming import monitor, serve
 
@@ -37,17 +38,14 @@ def topic_files(folder: str, table: str) -> FileTransport:
     return FileTransport(folder, f"{table}.parquet")
 
 
-def heart_topic(spark: SparkSession, folder: str, heavy: bool = False) -> DataFrame:
-    """The clinical topic as a table; ``heavy`` spreads a topic stored in
-    few files over the cores before per-message parsing and scoring."""
-    messages = read_topic(spark, topic_files(folder, HEART_MESSAGES), CLINICAL_INPUT_TOPIC)
-    return spread(messages) if heavy else messages
+def heart_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The clinical topic as a table."""
+    return read_topic(spark, topic_files(folder, HEART_MESSAGES), CLINICAL_INPUT_TOPIC)
 
 
-def review_topic(spark: SparkSession, folder: str, heavy: bool = False) -> DataFrame:
-    """The review topic as a table; ``heavy`` as for ``heart_topic``."""
-    messages = read_topic(spark, topic_files(folder, REVIEW_MESSAGES), REVIEW_INPUT_TOPIC)
-    return spread(messages) if heavy else messages
+def review_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The review topic as a table."""
+    return read_topic(spark, topic_files(folder, REVIEW_MESSAGES), REVIEW_INPUT_TOPIC)
 
 
 def clinical_artifact(spark: SparkSession, folder: str) -> str:
@@ -58,7 +56,7 @@ def clinical_artifact(spark: SparkSession, folder: str) -> str:
     if found:
         return found[0]
     path = f"{run_folder(spark, 'clinical-model')}/model"
-    clinical.train_tabular_classifier(clinical.training_input(spark, folder), CLINICAL,
+    clinical.train_tabular_classifier(clinical.load_records(spark, folder), CLINICAL,
                                       artifact=path)
     publish(spark, clinical.ARTIFACT_KIND, version, [path])
     return path
@@ -89,7 +87,7 @@ def heart_message_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def heart_message_parse(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven clinical fields parsed from each message's JSON value."""
-    return msg.parsed_clinical(heart_topic(spark, folder, heavy=True),
+    return msg.parsed_clinical(heart_topic(spark, folder),
                                ("topic", "partition", "offset"))
 
 
@@ -104,7 +102,7 @@ def heart_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     written to a quarantine table."""
     records = clinical.load_records(spark, folder)
     indexer = category_indexer(CLINICAL).fit(clinical.training_rows(records))
-    parsed = msg.parsed_clinical(heart_topic(spark, folder, heavy=True),
+    parsed = msg.parsed_clinical(heart_topic(spark, folder),
                                  ("topic", "partition", "offset", "key", "value"))
     reason = msg.clinical_reject_reason(seen_categories(indexer, CLINICAL))
     rejects = parsed.select("topic", "partition", "offset", "key", reason.alias("reason")) \
@@ -125,12 +123,12 @@ def review_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored_heart(spark: SparkSession, folder: str) -> DataFrame:
     model = load_pipeline(clinical_artifact(spark, folder))
-    return serve.clinical_verdicts(heart_topic(spark, folder, heavy=True), model)
+    return serve.clinical_verdicts(heart_topic(spark, folder), model)
 
 
 def _scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     featurizer_path, classifier_path = review_artifacts(spark, folder)
-    return serve.review_verdicts(review_topic(spark, folder, heavy=True),
+    return serve.review_verdicts(review_topic(spark, folder),
                                  load_pipeline(featurizer_path),
                                  load_classifier(classifier_path))
 
@@ -346,7 +344,7 @@ def review_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     share, to see served text drift away from the training corpus."""
     featurizer_path, _ = review_artifacts(spark, folder)
     featurizer = load_pipeline(featurizer_path)
-    texts = msg.distinct_messages(review_topic(spark, folder, heavy=True)).where(
+    texts = msg.distinct_messages(review_topic(spark, folder)).where(
         F.col("value").isNotNull()).select("timestamp", decode_utf8("value").alias("review"))
     counted = featurizer.transform(texts).select(
         truncate_utc("timestamp", 3600).alias("hour_start"),
@@ -376,9 +374,10 @@ def review_serving_drift(spark: SparkSession, folder: str) -> DataFrame:
             F.avg(((F.col("review") != "") & (trimmed == "")).cast("double")).alias("blank_share"),
             F.avg(trimmed.startswith("{").cast("double")).alias("json_share"))
 
-    training = reviews.documents(reviews.load_reviews(spark, folder)).select(
+    training = reviews.documents(reviews.load_reviews(spark, folder)).where(
+        is_training("review_id")).select(
         F.lit("training").alias("source"), "review")
-    served = msg.distinct_messages(review_topic(spark, folder, heavy=True)).where(
+    served = msg.distinct_messages(review_topic(spark, folder)).where(
         F.col("value").isNotNull()).select(
         F.date_format(truncate_utc("timestamp", 3600), "yyyy-MM-dd'T'HH:00'Z'").alias("source"),
         decode_utf8("value").alias("review"))

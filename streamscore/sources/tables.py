@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,42 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# Inputs up to this size may be re-split for heavy per-row work; larger ones
-# keep the partitions the file reader gives them.
-SPREAD_MAX_BYTES = 1 << 30
-# Target input bytes per partition when a small input is re-split.
-SPREAD_BYTES_PER_PARTITION = 1 << 20
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a DataFrame (0 when it reads none)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small input that arrives in too few partitions (a single
-    row group, say), so heavy per-row work such as tokenizing, JSON parsing
-    or fitting runs on all cores: about one partition per MiB of input, at
-    most one per core. Inputs over ``SPREAD_MAX_BYTES`` are already split by
-    the file reader and are never reshuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    size = input_bytes(df)
-    if size == 0 or size > SPREAD_MAX_BYTES:
-        return df
-    target = min(cores, max(2, math.ceil(size / SPREAD_BYTES_PER_PARTITION)))
-    return df.repartition(target) if target > current else df
-
-
 def write_side_table(df: DataFrame, path: str) -> DataFrame:
     """Write a side table (quarantine, skipped rows) and return it read back,
     so callers see exactly what was stored and the lineage ends there."""

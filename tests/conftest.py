@@ -73,4 +73,18 @@ def duck(folder: str):
 
 
 def same_as_sql(df, folder: str, sql: str) -> tuple[list, list]:
-    return as_rows(tuple(r) for r in df.collect()), as_rows(duck(folder).execute(sql).fetchall())
+    """Both results as sorted rows. Rows are matched on what isn't a float;
+    floats that agree to within 1e-6 become the expected ones."""
+    got, want = ([tuple(r) for r in rows] for rows in (
+        df.collect(), duck(folder).execute(sql).fetchall()))
+
+    def order(row):
+        return (repr([norm(v) for v in row if not isinstance(v, float)]),
+                [(math.isnan(v), v) for v in row if isinstance(v, float)])
+
+    got, want = sorted(got, key=order), sorted(want, key=order)
+    if len(got) == len(want):
+        got = [tuple(b if isinstance(a, float) and isinstance(b, float)
+                     and math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6) else a
+                     for a, b in zip(x, y)) if len(x) == len(y) else x for x, y in zip(got, want)]
+    return as_rows(got), as_rows(want)

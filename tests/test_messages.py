@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamscore.functions.messages import parse_json_record, with_parsed_fields
+from streamscore.functions.messages import with_parsed_fields
 from streamscore.operators import messages as msg
 from streamscore.plans import topics
 
@@ -58,8 +59,8 @@ def test_decode_keeps_empty_and_null(spark):
 
 def test_parse_record_of_non_object_has_no_fields(spark):
     df = spark.createDataFrame([("[1]",), ("7",), ('"text"',)], "t string")
-    for row in df.select(parse_json_record("t", SCHEMA).alias("r")).collect():
-        assert row.r is None or (row.r["a b"] is None and row.r["c"] is None)
+    for row in with_parsed_fields(df, "t", SCHEMA, {}).drop("t").collect():
+        assert tuple(row) == (None, None)
 
 
 def test_kafka_records_carry_source_position(spark):
@@ -74,3 +75,14 @@ def test_kafka_records_carry_source_position(spark):
     assert {h.key: bytes(h.value) for h in out[1].headers} == {
         "source_topic": b"heartinput", "source_partition": b"3", "source_offset": b"17"}
     assert out[0].key is None and bytes(out[0].value) == b"No Risk of Heart Disease"
+
+
+@pytest.mark.parametrize("text,want", [  # made-up messages
+    ('{"a b":1,"c":2}', (1.0, 2.0)), ('{"a b":1,"c":2} junk', (None, None)),
+    ('{"a b":1,"c":2}{"a b":5}', (None, None)), ('{"a b":1,"c":2}]', (None, None)),
+    ("{'a b':1,'c':2}", (None, None)), ('{"a b":NaN,"c":2}', (None, None)),
+    ('{"a b":"+INF","c":2}', (None, 2.0)), ('{"a b":"-Infinity","c":true}', (float("-inf"), None)),
+    ('[{"a b":1,"c":2}]', (None, None)), ("", (None, None)), (None, (None, None))])
+def test_only_one_strict_object_is_parsed(spark, text, want):
+    df = spark.createDataFrame([(text,)], "text string")
+    assert tuple(with_parsed_fields(df, "text", SCHEMA, {}).drop("text").first()) == want
