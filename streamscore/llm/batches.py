@@ -1,10 +1,17 @@
-"""Bounded slices of the Arrow batches that Python stages receive."""
+"""What operators share: bounded slices of the Arrow batches that Python stages
+receive, and names for columns of their own."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have: longer than all it has."""
+    return "_".join(["own", *df.columns])
 
 
 def slices(batches: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:

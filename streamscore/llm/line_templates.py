@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscore.llm.batches import free_name
 from streamscore.session import run_folder
 from streamscore.sources.tables import read_table, write_side_table
 
@@ -71,20 +72,21 @@ def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: s
     (null ids first), and in it the earliest. Blank lines stay; null and empty
     texts come back unchanged. Rows with equal ids and texts are treated
     alike."""
+    own = free_name(docs)
     drops = write_side_table(
         recurring_lines(docs, id_col, text_col, similarity, min_texts),
         run_folder(docs.sparkSession, "drops")).select(
-            F.struct("id", "text_hash", "positions").alias("_drop"))
+            F.struct("id", "text_hash", "positions").alias(own))
     joined = docs.drop("lines_dropped").join(
-        drops, docs[id_col].eqNullSafe(F.col("_drop.id"))
-        & (F.xxhash64(docs[text_col]) == F.col("_drop.text_hash")), "left")
-    positions = F.col("_drop.positions")
+        drops, docs[id_col].eqNullSafe(F.col(f"`{own}`.id"))
+        & (F.xxhash64(docs[text_col]) == F.col(f"`{own}`.text_hash")), "left")
+    positions = F.col(f"`{own}`.positions")
     kept = F.array_join(F.filter(F.split(text_col, "\n"),
                                  lambda line, at: ~F.array_contains(positions, at)), "\n")
     return (joined.withColumn("lines_dropped", F.when(positions.isNull(), 0).otherwise(
                 F.size(positions)))
             .withColumn(text_col, F.when(positions.isNull(), F.col(text_col)).otherwise(kept))
-            .drop("_drop"))
+            .drop(own))
 
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscore.llm.batches import free_name
 from streamscore.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,28 +81,30 @@ def source_rates(docs: DataFrame, id_col: str, text_col: str, source_col: str) -
 
 
 def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """``docs`` with ``mix``: a struct of size (words), source_size, target and
+                source_col: str = "source", name: str = "mix") -> DataFrame:
+    """``docs`` with ``name``: a struct of size (words), source_size, target and
     copies, how often the mix takes the document.
 
     Null and empty texts have no words; a source without words has rate 0.
-    Null is a source of its own. Rows with equal ids share one draw. Columns
-    keep their names; an existing column called mix is replaced."""
+    Null is a source of its own. Rows with equal ids share one draw. An
+    existing column called ``name`` is replaced."""
+    own = free_name(docs)
     rates = source_rates(docs, id_col, text_col, source_col).select(F.struct(
-        "source", "source_size", "target", "rate", "seed").alias("_rate"))
-    joined = docs.join(F.broadcast(rates), docs[source_col].eqNullSafe(F.col("_rate.source")))
-    extra = chance(id_col, F.col("_rate.seed")) < F.col("_rate.rate") % 1
-    return joined.withColumn("mix", F.struct(
-        words(F.col(text_col)).alias("size"), F.col("_rate.source_size").alias("source_size"),
-        F.col("_rate.target").alias("target"),
-        (F.floor("_rate.rate") + extra.cast("long")).alias("copies"))).drop("_rate")
+        "source", "source_size", "target", "rate", "seed").alias(own))
+    rate = F.col(f"`{own}`")
+    joined = docs.join(F.broadcast(rates), docs[source_col].eqNullSafe(rate["source"]))
+    extra = chance(id_col, rate["seed"]) < rate["rate"] % 1
+    return joined.withColumn(name, F.struct(
+        words(F.col(text_col)).alias("size"), rate["source_size"].alias("source_size"),
+        rate["target"].alias("target"), (F.floor(rate["rate"]) + extra.cast("long")).alias("copies"))).drop(own)
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           source_col: str = "source") -> DataFrame:
     """The mix itself: each document as often as it is taken."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))
-    return with_copies(docs, id_col, text_col, source_col).withColumn("mix", copies).drop("mix")
+    own = free_name(docs) + "_mix"
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(f"`{own}`.copies").cast("int")))
+    return with_copies(docs, id_col, text_col, source_col, own).withColumn(own, copies).drop(own)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
