@@ -116,15 +116,39 @@ def top_keys(messages: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys with the most distinct messages (ties by key bytes) and
     their share of all distinct messages, keyless ones included in the total.
     """
-    distinct = distinct_messages(messages).select("key")
-    per_key = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
-    total = per_key.agg(F.sum("messages").alias("total")).collect()[0]["total"] or 0
-    top = (per_key.where(F.col("key").isNotNull())
-           .orderBy(F.desc("messages"), F.asc("key")).limit(n))
-    order = Window.orderBy(F.desc("messages"), F.asc("key"))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"),
-                      decode_utf8("key").alias("key"), "messages",
-                      (F.col("messages") / F.lit(float(total) if total else None)).alias("share"))
+    # The rollup's total (level 1) is the first row, so one pass serves both.
+    counted = (distinct_messages(messages).rollup("key")
+               .agg(F.count(F.lit(1)).alias("messages"), F.grouping_id().alias("level"))
+               .where("level = 1 or key is not null")
+               .orderBy(F.desc("level"), F.desc("messages"), F.asc("key")).limit(n + 1))
+    order = Window.orderBy(F.desc("level"), F.desc("messages"), F.asc("key"))
+    return (counted.select((F.row_number().over(order) - 1).alias("rank"),
+                           decode_utf8("key").alias("key"), "messages",
+                           (F.col("messages") / F.first("messages").over(order)).alias("share"))
+            .where("rank > 0"))
+
+
+def delivery_delay(messages: DataFrame, appends: DataFrame) -> DataFrame:
+    """Per topic and partition: messages, those with a known append time, log
+    entries without a message, and the delay from create to append time in
+    seconds (mean, median, 95th percentile, maximum).
+
+    One grouping by message id both matches the two sides and removes copies.
+    """
+    key = ["topic", F.col("partition").cast("bigint").alias("partition"), "offset"]
+    sent = messages.select(*key, "timestamp", F.lit(None).cast("timestamp").alias("append_time"),
+                           F.lit(True).alias("delivered"))
+    stored = appends.select(*key, F.lit(None).cast("timestamp").alias("timestamp"), "append_time",
+                            F.lit(False).alias("delivered"))
+    each = sent.unionByName(stored).groupBy("topic", "partition", "offset").agg(
+        *(F.max(c).alias(c) for c in ("timestamp", "append_time", "delivered")))
+    delay = F.when(F.col("delivered"), F.unix_micros("append_time") - F.unix_micros("timestamp"))
+    share = lambda part: F.percentile_approx("delay", part, 10_000) / 1e6
+    return each.withColumn("delay", delay).groupBy("topic", "partition").agg(
+        F.count_if("delivered").alias("messages"), F.count("delay").alias("timed"),
+        F.count_if(~F.col("delivered")).alias("undelivered"),
+        (F.avg("delay") / 1e6).alias("mean_seconds"), share(0.5).alias("median_seconds"),
+        share(0.95).alias("p95_seconds"), (F.max("delay") / 1e6).alias("max_seconds"))
 
 
 def key_cardinality(messages: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -7,7 +7,7 @@ ratios are 0, including when class 1 is absent from the labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -19,8 +19,9 @@ def _f1(p: Column, r: Column) -> Column:
     return F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
 
 
-def confusion_totals(scored: DataFrame, label: str, prediction: str) -> DataFrame:
-    """One row: rows, tp, fp, fn, tn for class 1."""
+def confusion_totals(scored: DataFrame | GroupedData, label: str,
+                     prediction: str) -> DataFrame:
+    """One row, or one per group: rows, tp, fp, fn, tn for class 1."""
     lab, pred = F.col(label) == 1, F.col(prediction) == 1
     return scored.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -40,8 +41,9 @@ def with_metrics(totals: DataFrame) -> DataFrame:
     return totals.select("*", p1.alias("precision"), r1.alias("recall"), f1.alias("f1"))
 
 
-def classification_metrics(scored: DataFrame, label: str, prediction: str) -> DataFrame:
-    """One row: rows, tp, fp, fn, tn, precision, recall, f1."""
+def classification_metrics(scored: DataFrame | GroupedData, label: str,
+                           prediction: str) -> DataFrame:
+    """One row, or one per group: rows, tp, fp, fn, tn, precision, recall, f1."""
     return with_metrics(confusion_totals(scored, label, prediction))
 
 

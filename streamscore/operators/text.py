@@ -95,7 +95,29 @@ def explode_terms(tokens: DataFrame, tokens_col: str, *keep: str) -> DataFrame:
             .where(F.col("term").isNotNull()))
 
 
+def term_totals(tokens: DataFrame, tokens_col: str = FILTERED) -> DataFrame:
+    """(term, corpus_count, doc_freq) over rows that are documents.
+
+    Sorting a document's tokens puts repeats side by side, so the first of
+    each term can be marked in place. The shuffle then carries at most one row
+    per term and task, not one per document and term.
+    """
+    ordered = tokens.select(F.sort_array(tokens_col).alias("ordered"))
+    marked = ordered.select(F.transform("ordered", lambda term, i: F.struct(
+        term.alias("term"),
+        ((i == 0) | (F.get("ordered", i - 1) != term)).cast("int").alias("first"))).alias("terms"))
+    return (marked.select(F.explode_outer("terms").alias("token"))
+            .where(F.col("token").isNotNull()).groupBy("token.term")
+            .agg(F.count(F.lit(1)).alias("corpus_count"), F.sum("token.first").alias("doc_freq")))
+
+
 def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
+    """The ranked vocabulary (see ``ranked_terms``) of ``term_counts``."""
+    return ranked_terms(counts.groupBy("term").agg(
+        F.sum("term_count").alias("corpus_count"), F.count(F.lit(1)).alias("doc_freq")), limit)
+
+
+def ranked_terms(terms: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     """(term, term_index, corpus_count, doc_freq) of the ``limit`` most frequent
     terms, ranked by total count descending, then term in code-point order.
 
@@ -105,8 +127,6 @@ def vocabulary(counts: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     times go into the exact distributed rank (see ``ranking``). No task ever
     holds more than its share of the term table.
     """
-    terms = counts.groupBy("term").agg(F.sum("term_count").alias("corpus_count"),
-                                       F.count(F.lit(1)).alias("doc_freq"))
     # Read twice below; the ranked result is checkpointed, so the cache is
     # released before returning.
     terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
@@ -155,12 +175,12 @@ def featurizer(text_col: str, stop_words: list[str], terms: list[str],
                                  counter, scaler])
 
 
-def fit_featurizer(docs: DataFrame, id_col: str, text_col: str, stop_words: list[str],
+def fit_featurizer(docs: DataFrame, text_col: str, stop_words: list[str],
                    limit: int = VOCABULARY_LIMIT) -> tuple[PipelineModel, DataFrame]:
     """Learn vocabulary and IDF from ``docs`` (non-null text) in one
     aggregation and return the featurizer with its vocabulary table."""
     n_docs = docs.count()
-    vocab = vocabulary(term_counts(filtered_tokens(docs, text_col, stop_words), id_col), limit)
+    vocab = ranked_terms(term_totals(filtered_tokens(docs, text_col, stop_words)), limit)
     ranked = vocab.select("term", idf("doc_freq", n_docs).alias("idf")).orderBy(
         "term_index").collect()
     model = featurizer(text_col, stop_words, [r[0] for r in ranked], [r[1] for r in ranked])

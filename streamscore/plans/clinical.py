@@ -27,7 +27,7 @@ from streamscore.schema import (
     CLINICAL, CLINICAL_CATEGORICAL, CLINICAL_FEATURES, CLINICAL_NUMERIC, TabularSpec)
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import data_version, load_pipeline, publish, save_pipeline
-from streamscore.sources.tables import read_table, write_side_table
+from streamscore.sources.tables import read_table, table_path, write_side_table
 
 RECORDS = "heart_records"
 # Registry name of the clinical job's artifact.
@@ -109,7 +109,8 @@ def train_heart_classifier(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "clinical-training")
     trained = train_tabular_classifier(load_records(spark, folder), CLINICAL,
                                        artifact=f"{work}/model", profile=f"{work}/profile")
-    publish(spark, ARTIFACT_KIND, data_version(load_records(spark, folder)), [f"{work}/model"])
+    publish(spark, ARTIFACT_KIND, data_version(spark, table_path(folder, RECORDS)),
+            [f"{work}/model"])
     return trained.summary()
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamscore.functions.split import is_training, split_name
+from streamscore.functions.split import is_training, split_bucket, split_name
 from streamscore.operators import profiling
 from streamscore.operators import text as tx
 from streamscore.operators.metrics import classification_metrics, confusion_cells, metric_row
@@ -26,11 +27,13 @@ from streamscore.schema import REVIEWS, VOCABULARY_LIMIT, TextSpec
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import (
     data_version, load_classifier, load_pipeline, publish, save_classifier, save_pipeline)
-from streamscore.sources.tables import read_table
+from streamscore.sources.tables import read_table, table_path
 
 RECORDS = "review_records"
 STOP_WORDS = "stop_words"
 JOB_MAX_ITER = 100
+# What tuning tries, and the folds of its cross-validation.
+STRENGTHS, FOLDS = (0.0, 0.01, 0.1, 1.0), 3
 # Registry name of the text job's featurizer and classifier.
 ARTIFACT_KIND = "review-featurizer-classifier-v1"
 
@@ -74,7 +77,7 @@ def train_text_classifier(records: DataFrame, stop_words: list[str], spec: TextS
     docs = documents(records, spec)
     train_docs = docs.where(is_training(spec.id_col))
     source = train_docs if holdout_vocabulary else docs
-    featurizer, vocab = tx.fit_featurizer(source, spec.id_col, spec.text, stop_words, limit)
+    featurizer, vocab = tx.fit_featurizer(source, spec.text, stop_words, limit)
     train = featurizer.transform(train_docs).select(spec.label, tx.FEATURES)
     test = featurizer.transform(docs.where(~is_training(spec.id_col))).select(
         spec.id_col, spec.label, tx.FEATURES)
@@ -109,7 +112,7 @@ def _trained(spark: SparkSession, folder: str, **kwargs) -> TrainedText:
 
 def input_version(spark: SparkSession, folder: str) -> str:
     """Fingerprint of the files the text job reads."""
-    return data_version(load_reviews(spark, folder), read_table(spark, folder, STOP_WORDS))
+    return data_version(spark, table_path(folder, RECORDS), table_path(folder, STOP_WORDS))
 
 
 def train_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +137,43 @@ def train_review_classifier_holdout_vocab(spark: SparkSession, folder: str) -> D
         "precision", "recall", "f1")
 
 
+def tune_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the regularization strength by three-fold cross-validation on the
+    training reviews, refit with it, evaluate on the test reviews and save the
+    classifier apart from the served one."""
+    docs = documents(load_reviews(spark, folder))
+    featurizer, _ = tx.fit_featurizer(docs, "review", load_stop_words(spark, folder))
+    features = featurizer.transform(docs).select(
+        "review_id", "label", tx.FEATURES, (split_bucket("review_id") % FOLDS).alias("fold"))
+    test = features.where(~is_training("review_id"))
+    train = features.where(is_training("review_id")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fitted(strength: float, rows: DataFrame) -> LogisticRegressionModel:
+        return logistic_regression("label", JOB_MAX_ITER, reg_param=strength,
+                                   features=tx.FEATURES).fit(rows)
+
+    def metrics(model: LogisticRegressionModel, rows: DataFrame) -> Row:
+        return classification_metrics(scored(model, rows, ["label"]), "label",
+                                      "prediction").first()
+
+    try:
+        tried = []
+        for strength in STRENGTHS:
+            folds = [metrics(fitted(strength, train.where(F.col("fold") != fold)),
+                             train.where(F.col("fold") == fold)) for fold in range(FOLDS)]
+            tried.append((strength, sum(m["rows"] for m in folds),
+                          sum(m["f1"] for m in folds) / FOLDS))
+        best = max(tried, key=lambda row: (row[2], -row[0]))[0]
+        model = fitted(best, train)
+    finally:
+        train.unpersist()
+    save_classifier(model, f"{run_folder(spark, 'review-tuning')}/classifier")
+    test_f1 = metrics(model, test)["f1"]
+    return spark.createDataFrame(
+        [(*row, row[0] == best, test_f1 if row[0] == best else None) for row in tried],
+        "strength double, documents bigint, cv_f1 double, chosen boolean, test_f1 double")
+
+
 def review_test_scores(spark: SparkSession, folder: str) -> DataFrame:
     """P(1) and prediction of each test document beside its label."""
     return _trained(spark, folder).scores.select("review_id", "label", "probability",
@@ -250,8 +290,8 @@ def _review_counts(spark: SparkSession, folder: str, stored: bool = False):
 
 def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked vocabulary with corpus and document counts."""
-    _, _, counts = _review_counts(spark, folder)
-    return tx.vocabulary(counts)
+    _, tokens, _ = _review_counts(spark, folder)
+    return tx.ranked_terms(tx.term_totals(tokens))
 
 
 REVIEW_VOCABULARY_SQL = f"""
@@ -262,9 +302,9 @@ SELECT term, term_index, CAST(corpus_count AS BIGINT) AS corpus_count, doc_freq
 
 def review_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Inverse document frequency of each vocabulary term."""
-    docs, _, counts = _review_counts(spark, folder)
+    docs, tokens, _ = _review_counts(spark, folder)
     n_docs = docs.count()
-    return tx.vocabulary(counts).select("term", "doc_freq",
+    return tx.ranked_terms(tx.term_totals(tokens)).select("term", "doc_freq",
                                         tx.idf("doc_freq", n_docs).alias("idf"))
 
 

@@ -8,8 +8,9 @@ transport with the same envelope Kafka delivers.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamscore.functions.messages import decode_utf8, truncate_utc
@@ -17,6 +18,7 @@ from streamscore.functions.split import is_training
 from streamscore.operators import messages as msg
 from streamscore.operators import text as tx
 from streamscore.operators.features import category_indexer, seen_categories
+from streamscore.operators.metrics import classification_metrics
 from streamscore.plans import clinical, reviews
 from streamscore.plans.sqlparts import category_index_cte, seen_sql
 from streamscore.schema import (
@@ -25,7 +27,7 @@ from streamscore.schema import (
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import (
     data_version, load_classifier, load_pipeline, lookup, publish)
-from streamscore.sources.tables import write_side_table
+from streamscore.sources.tables import read_table, table_path, write_side_table
 from streamscore.sources.topics import FileTransport, read_topic, stream_topic, topic_folder
 from streamscore.streaming import monitor, serve
 
@@ -34,8 +36,10 @@ REVIEW_MESSAGES = "review_messages"
 
 
 def topic_files(folder: str, table: str) -> FileTransport:
-    """The file transport over one message table of ``folder``."""
-    return FileTransport(folder, f"{table}.parquet")
+    """The file transport over one message table of ``folder``, all of it,
+    whether the table is one file or a folder of files. Its name is written as a
+    pattern because a stream can't read a single file by its plain path."""
+    return FileTransport(table_path(folder, f"{{{table}}}"), one_topic=False)
 
 
 def heart_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def review_topic(spark: SparkSession, folder: str) -> DataFrame:
 def clinical_artifact(spark: SparkSession, folder: str) -> str:
     """The clinical pipeline trained on the folder's records: the published
     one for the same record files, else a new fit that is then published."""
-    version = data_version(clinical.load_records(spark, folder))
+    version = data_version(spark, table_path(folder, clinical.RECORDS))
     found = lookup(spark, clinical.ARTIFACT_KIND, version)
     if found:
         return found[0]
@@ -244,6 +248,15 @@ def message_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return msg.key_cardinality(both)
 
 
+def message_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from sender to broker per partition of both topics, and stored
+    messages that were never delivered."""
+    messages = heart_topic(spark, folder).unionByName(review_topic(spark, folder))
+    appends = read_table(spark, folder, "heart_appends").unionByName(
+        read_table(spark, folder, "review_appends"))
+    return msg.delivery_delay(messages, appends)
+
+
 # ------------------------------------------- SQL statements of the results
 
 HEART_MESSAGE_DECODE_SQL = """
@@ -338,6 +351,40 @@ FROM heart_messages GROUP BY 1
 """
 
 
+def review_model_top_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vocabulary term's weight in the served review classifier, ranked
+    among the terms that speak for the same label."""
+    featurizer_path, classifier_path = review_artifacts(spark, folder)
+    classifier = load_classifier(classifier_path)
+    # As many rows as the vocabulary cap allows.
+    weights = spark.createDataFrame(pd.DataFrame({
+        "term": load_pipeline(featurizer_path).stages[2].vocabulary,
+        "weight": classifier.coefficients.toArray()}), "term string, weight double")
+    label = F.when(F.col("weight") > 0, 1).when(F.col("weight") < 0, 0)
+    order = Window.partitionBy("label").orderBy(F.desc(F.abs("weight")), F.asc("term"))
+    return (weights.join(reviews.review_idf(spark, folder), "term").withColumn("label", label)
+            .select("term", "label", F.when(F.col("label").isNotNull(),
+                                            F.row_number().over(order)).alias("rank"),
+                    "weight", "doc_freq", "idf", F.lit(classifier.intercept).alias("intercept")))
+
+
+def review_repeat_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """The served review classifier's metrics on test reviews, apart for those
+    whose tokens also make up a training review and for new ones."""
+    featurizer_path, classifier_path = review_artifacts(spark, folder)
+    docs = reviews.documents(reviews.load_reviews(spark, folder))
+    # Tokens hold no white space; their number tells no token from an empty one.
+    words = F.sha2(F.concat_ws(" ", F.size(tx.WORDS).cast("string"), tx.WORDS), 256).alias("words")
+    known = (tx.tokenizer("review").transform(docs.where(is_training("review_id")))
+             .select(words).distinct().withColumn("repeated", F.lit(True)))
+    scores = reviews.score_text(load_pipeline(featurizer_path), load_classifier(classifier_path),
+                                docs.where(~is_training("review_id")), ["label", words])
+    marked = scores.join(known, "words", "left").withColumn(
+        "repeated", F.coalesce("repeated", F.lit(False)))
+    return classification_metrics(marked.groupBy("repeated"), "label", "prediction").select(
+        "repeated", "rows", "precision", "recall", "f1")
+
+
 def review_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of create time: distinct scored review messages, their
     filtered tokens, how many of those the trained vocabulary knows, and that

@@ -39,9 +39,9 @@ def load_classifier(path: str) -> LogisticRegressionModel:
 # ------------------------------------------------------------- registry
 #
 # Training publishes where its artifact lives under a fingerprint of the input
-# files; scoring and serving load the published artifact for the same data
-# instead of training again. A changed input file (name, size or modification
-# time) gives a new fingerprint and so a fresh fit.
+# tables; scoring and serving load the published artifact for the same data
+# instead of training again. A table with another size, number of files or
+# modification time gives a new fingerprint and so a fresh fit.
 
 
 def _hadoop_path(spark, path: str):
@@ -50,14 +50,15 @@ def _hadoop_path(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def data_version(*frames) -> str:
-    """Fingerprint of the files behind DataFrames read from storage."""
+def data_version(spark, *tables: str) -> str:
+    """Fingerprint of the tables at these paths, from two calls per table
+    however many files it has."""
     parts = []
-    for df in frames:
-        for name in sorted(df.inputFiles()):
-            fs, p = _hadoop_path(df.sparkSession, name)
-            status = fs.getFileStatus(p)
-            parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    for table in tables:
+        fs, p = _hadoop_path(spark, table)
+        status, content = fs.getFileStatus(p), fs.getContentSummary(p)
+        parts.append(f"{status.getPath()}|{status.getModificationTime()}|"
+                     f"{content.getLength()}|{content.getFileCount()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
 
 

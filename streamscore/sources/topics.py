@@ -31,6 +31,7 @@ class FileTransport:
 
     folder: str
     pattern: str = "*.parquet"
+    one_topic: bool = True  # keep only the topic asked for, where files hold several
 
 
 def _kafka_reader(reader, transport: KafkaTransport, topic: str):
@@ -52,7 +53,7 @@ def read_topic(spark: SparkSession, transport, topic: str) -> DataFrame:
         return df.select(*ENVELOPE_COLUMNS)
     df = (spark.read.schema(ENVELOPE_SCHEMA)
           .option("pathGlobFilter", transport.pattern).parquet(transport.folder))
-    return df.where(F.col("topic") == topic)
+    return df.where(F.col("topic") == topic) if transport.one_topic else df
 
 
 def stream_topic(spark: SparkSession, transport, topic: str,
@@ -65,7 +66,8 @@ def stream_topic(spark: SparkSession, transport, topic: str,
               .option("pathGlobFilter", transport.pattern))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(transport.folder).where(F.col("topic") == topic)
+    df = reader.parquet(transport.folder)
+    return df.where(F.col("topic") == topic) if transport.one_topic else df
 
 
 def topic_sink(df: DataFrame, transport, topic: str) -> DataStreamWriter:

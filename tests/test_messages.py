@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from streamscore.functions.messages import with_parsed_fields
 from streamscore.operators import messages as msg
 from streamscore.plans import topics
+from streamscore.schema import ENVELOPE_SCHEMA
 
 SCHEMA = T.StructType([T.StructField("a b", T.DoubleType()), T.StructField("c", T.DoubleType())])
 
@@ -86,3 +87,12 @@ def test_kafka_records_carry_source_position(spark):
 def test_only_one_strict_object_is_parsed(spark, text, want):
     df = spark.createDataFrame([(text,)], "text string")
     assert tuple(with_parsed_fields(df, "text", SCHEMA, {}).drop("text").first()) == want
+
+
+def test_all_topics_of_a_message_table_are_read(spark, tmp_path):
+    rows = [(b"k", b"{}", topic, 0, 5, None, 0) for topic in ("heartinput", "other")]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(
+        f"{tmp_path}/heart_messages.parquet")
+    for query in (topics.heart_offset_gaps, topics.heart_message_dedup):
+        found = query(spark, str(tmp_path)).collect()
+        assert {r["topic"] for r in found} == {"heartinput", "other"}

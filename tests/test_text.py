@@ -61,7 +61,7 @@ def test_vocabulary_cap_breaks_ties_by_term(spark):
 
 def test_featurizer_equals_dataframe_weights(spark):
     docs = _docs(spark)
-    model, vocab = tx.fit_featurizer(docs, "id", "t", ["not"])
+    model, vocab = tx.fit_featurizer(docs, "t", ["not"])
     terms = model.stages[2].vocabulary
     out = model.transform(docs).select("id", "features").collect()
     counts = tx.term_counts(tx.filtered_tokens(docs, "t", ["not"]), "id")
