@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.llm.batches import slices
-from streamscore.session import shared_folder
-from streamscore.sources.tables import read_table
+from streamscore.session import run_folder
+from streamscore.sources.tables import read_table, write_side_table
 
 ANCHOR = 24  # bytes of the strings inside a window that are hashed
 RUN_WINDOWS = 1000  # windows of one run, at most
@@ -135,13 +135,13 @@ def runs_of(texts: DataFrame, length: int) -> DataFrame:
                                 "id": np.repeat(batch["id"].to_numpy(), counts),
                                 "start": start, "windows": windows, "anchor": anchor})
 
-    return texts.mapInPandas(cut, "row long, id long, start long, windows long, anchor long")
+    return texts.mapInPandas(cut, "row long, id long, start int, windows int, anchor long")
 
 
-def pieces_of(texts: DataFrame, length: int) -> DataFrame:
+def pieces_of(texts: DataFrame, length: int, work: str) -> DataFrame:
     """(row, id, start, anchor, piece, string): the bytes of the runs whose
     anchor several documents share; piece is a 128-bit hash of them."""
-    runs = runs_of(texts, length).checkpoint(eager=True)
+    runs = write_side_table(runs_of(texts, length), f"{work}/runs")
     shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(
         "low < high")
     wanted = runs.join(shared, "anchor", "left_semi").groupBy("row").agg(
@@ -233,17 +233,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts the unbroken runs removed. Null texts are empty. Rows with a null id
     come after all others and don't count as earlier than each other. So do
     rows with equal ids. No other column is read; ids are whole numbers."""
-    shared_folder(docs.sparkSession)
+    # Stored as compressed tables, which take a fraction of a checkpoint's room.
+    work = run_folder(docs.sparkSession, "repeats")
     rows = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(LAST)).alias("id"),
                        docs[id_col].alias("given"),
                        F.coalesce(docs[text_col], F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    texts = (rows.groupBy("digest").agg(F.min(F.struct("id", "text")).alias("first"))
-             .select("digest", "first.*").withColumn("row", F.monotonically_increasing_id())
-             .checkpoint(eager=True))
-    found = pieces_of(texts.select("row", "id", "text"), length).checkpoint(eager=True)
-    pieces = found.groupBy("piece", "anchor", "string").agg(
-        F.min("id").alias("low"), F.max("id").alias("high")).checkpoint(eager=True)
+    firsts = rows.groupBy("digest").agg(F.min(F.struct("id", "text")).alias("first"))
+    texts = write_side_table(firsts.select("digest", "first.*").withColumn(
+        "row", F.monotonically_increasing_id()), f"{work}/texts")
+    found = write_side_table(pieces_of(texts.select("row", "id", "text"), length, work),
+                             f"{work}/found")
+    pieces = write_side_table(found.groupBy("piece", "anchor", "string").agg(
+        F.min("id").alias("low"), F.max("id").alias("high")), f"{work}/pieces")
     holders = first_holders(pieces, length).withColumnRenamed("start", "offset")
     spans = (found.select("piece", "row", "id", "start").join(holders, "piece").where("least < id")
              .groupBy("row").agg(F.collect_list(F.struct(
@@ -265,18 +267,21 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     gone = change.cumsum()[:-1] > 0
                     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     data = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                out.append((digest, first, spans, data, hashlib.sha256(data).hexdigest()))
-            yield pd.DataFrame(out, columns=["digest", "first", "n_spans", "kept", "kept_sha256"])
+                out.append((digest, first, spans, len(data), data,
+                            hashlib.sha256(data).hexdigest()))
+            yield pd.DataFrame(out, columns=[
+                "digest", "first", "n_spans", "n_kept", "kept", "kept_sha256"])
 
     judged = texts.join(spans, "row", "left").mapInPandas(
-        kept, "digest binary, first long, n_spans long, kept binary, kept_sha256 string")
+        kept, "digest binary, first long, n_spans long, n_kept long, kept binary, "
+              "kept_sha256 string")
     # A later copy of a whole text goes entirely, if it is long enough to match.
     size = F.octet_length("text").cast("long")
     copy = (F.col("id") > F.col("first")) & (F.col("n_bytes") >= length)
     return (rows.select("given", "id", "digest", size.alias("n_bytes")).join(judged, "digest")
             .select(F.col("given").alias(id_col), "n_bytes",
                     F.when(copy, F.col("n_bytes")).otherwise(
-                        F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.col("n_bytes") - F.col("n_kept")).alias("n_removed"),
                     F.when(copy, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
                     F.when(copy, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
                     F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.col("kept_sha256")).alias(
