@@ -282,7 +282,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("given").alias(id_col), "n_bytes",
                     F.when(copy, F.col("n_bytes")).otherwise(
                         F.col("n_bytes") - F.col("n_kept")).alias("n_removed"),
-                    F.when(copy, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
+                    F.when(copy, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias(
+                        "n_spans"),
                     F.when(copy, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
                     F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.col("kept_sha256")).alias(
                         "kept_sha256")))
