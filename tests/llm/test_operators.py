@@ -201,3 +201,13 @@ def test_neighbour_recall(spark):
         assert all(abs(r["score"] - far[r["vec_id"]]) < 1e-12 for r in found
                    if r["query_id"] == query)
     assert len(found) == 120 and hits >= 108
+
+
+def test_neighbour_walk_goes_on_to_its_end(spark):
+    """A chain of points that come nearer to the first the longer it gets."""
+    points = spark.createDataFrame([(0, [0.0])] + [(i, [100.0 - i]) for i in range(1, 12)],
+                                   "id long, vector array<double>")
+    graph = spark.createDataFrame([(i, i + 1) for i in range(11)], "id long, other long")
+    starts = spark.createDataFrame([(0,)], "query_id long")
+    found = neighbours.search(points, graph, starts, 3).orderBy("distance").collect()
+    assert [(r["other"], r["distance"]) for r in found] == [(0, 0.0), (11, 89.0), (10, 90.0)]
