@@ -2,10 +2,10 @@
 
 Lines are parsed like log messages. Words with digits are variable fields. A
 tree of fixed depth routes a line by its number of words, then by its leading
-words. Lines in one leaf that agree with the leaf's most common line in enough
+words. Lines in one leaf that agree with a line like many others in enough
 positions share its template, so words that vary within it are generalised
-away; any other line is its own template. A template found in enough different
-texts is boilerplate: its first line stays, the others go.
+away; a leaf has as many templates as it has such lines. A template found in
+enough different texts is boilerplate: its first line stays, the others go.
 
 Everything is DataFrame functions. Only hashes are grouped until few leaves
 are left: a leaf with too few lines can't hold a recurring template.
@@ -13,7 +13,9 @@ are left: a leaf with too few lines can't hold a recurring template.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.llm.batches import free_name
@@ -35,6 +37,61 @@ def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
 
 
+def alike(left: str, right: str, similarity: float) -> Column:
+    """Whether two lines of one length agree in enough positions."""
+    same = F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda equal: equal)
+    return F.size(same) >= F.lit(similarity) * F.size(left)
+
+
+def parts(similarity: float) -> Column:
+    """Hashes of every n-th word, with n so large that two lines that are alike
+    have one in common."""
+    n = F.floor(F.lit(1 - similarity + 1e-9) * F.size("words")).cast("int") + 1
+    return F.transform(F.sequence(F.lit(0), n - 1), lambda part: F.xxhash64(
+        part, F.filter("words", lambda _, at: at % n == part)))
+
+
+def templates(forms: DataFrame, similarity: float, min_lines: int, folder: str) -> DataFrame:
+    """(leaf, form, template) of ``forms`` (leaf, form, words, n lines) whose
+    template has ``min_lines`` lines or more.
+
+    In each round a form is a centre if no form like it may have more lines
+    like itself. Forms like a centre take its template and leave; a centre with
+    too few is none again. The rounds end when no form can be a centre."""
+    left, found = forms.withColumn("tried", F.lit(False)), []
+    while True:
+        at = f"{folder}/{len(found)}"
+        left = write_side_table(left.withColumn("parts", parts(similarity)), f"{at}-left")
+        keyed = left.select("leaf", "form", "n", F.explode("parts").alias("part"))
+        shared = keyed.groupBy("leaf", "part").agg(F.sum("n").alias("shared"))
+        most = keyed.join(shared, ["leaf", "part"]).groupBy("leaf", "form").agg(
+            (F.sum(F.col("shared") - F.col("n")) + F.first("n")).alias("most"))
+        able = left.where("not tried").join(most.where(F.col("most") >= min_lines), ["leaf", "form"])
+        seeds = able.select("leaf", F.explode("parts").alias("part"), F.struct(
+            "most", "form", "words").alias("seed")).groupBy("leaf", "part").agg(
+                F.max("seed").alias("seed"))
+        choice = (left.select("leaf", "form", "n", "words", F.explode("parts").alias("part"))
+                  .join(seeds, ["leaf", "part"]).where(alike("words", "seed.words", similarity))
+                  .groupBy("leaf", "form").agg(F.first("n").alias("n"), F.max(F.struct(
+                      "seed.most", "seed.form")).alias("seed"))
+                  .select("leaf", "form", "n", F.col("seed.form").alias("template")))
+        choice = write_side_table(choice, f"{at}-choice")
+        centres = choice.groupBy("leaf", "template").agg(
+            F.sum("n").alias("lines"), F.max(F.col("form") == F.col("template")).alias("centre")
+        ).where("centre").select("leaf", "template", (F.col("lines") >= min_lines).alias("full"))
+        centres = write_side_table(centres, f"{at}-centres")
+        if centres.isEmpty():
+            return reduce(DataFrame.union, found, choice.select("leaf", "form", "template").limit(0))
+        found.append(choice.join(centres.where("full"), ["leaf", "template"]).select(
+            "leaf", "form", "template"))
+        none = centres.where("not full").select("leaf", F.col("template").alias("form"),
+                                                F.lit(True).alias("failed"))
+        left = left.join(found[-1], ["leaf", "form"], "left_anti").join(
+            none, ["leaf", "form"], "left").select(
+                "leaf", "form", "words", "n",
+                (F.col("tried") | F.col("failed").isNotNull()).alias("tried"))
+
+
 def recurring_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float,
                     min_texts: int) -> DataFrame:
     """(id, text_hash, positions) of lines to drop, for texts that have any."""
@@ -43,15 +100,12 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, similarity: flo
     # Stored, so that Spark knows the size when it chooses the next join.
     busy = write_side_table(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
                             .where(F.col("n") >= min_texts).select("leaf"), f"{folder}/leaves")
-    lines = write_side_table(lines.join(busy, "leaf", "left_semi"), f"{folder}/lines")
-    common = (lines.groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf")
-              .agg(F.max(F.struct("n", "words"))["words"].alias("common")))
-    equal = F.size(F.filter(F.zip_with("words", "common", lambda a, b: a == b), lambda same: same))
-    alike = equal >= F.lit(similarity) * F.size("words")
-    placed = lines.join(common, "leaf").select(
-        "id", "text_hash", "pos", "leaf",
-        F.when(alike, F.lit(0)).otherwise(F.xxhash64("words")).alias("template"))
-    placed = write_side_table(placed, f"{folder}/placed")
+    lines = write_side_table(lines.join(busy, "leaf", "left_semi").withColumn(
+        "form", F.xxhash64("words")), f"{folder}/lines")
+    forms = lines.groupBy("leaf", "form").agg(F.first("words").alias("words"),
+                                              F.count(F.lit(1)).alias("n"))
+    shared = write_side_table(templates(forms, similarity, min_texts, folder), f"{folder}/templates")
+    placed = write_side_table(lines.drop("words").join(shared, ["leaf", "form"]), f"{folder}/placed")
     recurring = (placed.groupBy("leaf", "template", "text_hash")
                  .agg(F.min(F.struct("id", "text_hash", "pos")).alias("first"))
                  .groupBy("leaf", "template")

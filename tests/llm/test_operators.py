@@ -128,6 +128,15 @@ def test_recurring_templates_keep_their_first_line(spark):
     assert without_recurring_lines(docs(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_a_leaf_has_several_templates(spark):
+    names = "ada bo cy dee eli fay gus hal ivy jo kit lou mo ned oz pat quin ray sue ty".split()
+    letters = [f"Subscribe to our weekly harbour letter written by {name} today" for name in names]
+    other = "Subscribe to our channel if grove and dune please you"
+    texts = [f"{prose(i, 12)}\n{line}" for i, line in enumerate([*letters, other, other])]
+    found = without_recurring_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["lines_dropped"] for r in found] == [0] + [1] * 19 + [0] * 2
+
+
 def test_label_model_finds_the_better_voters():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.3
