@@ -6,6 +6,8 @@ words. Lines in one leaf that agree with a line like many others in enough
 positions share its template, so words that vary within it are generalised
 away; a leaf has as many templates as it has such lines. A template found in
 enough different texts is boilerplate: its first line stays, the others go.
+A template must keep fixed words in half of its positions; lines with fewer,
+such as rows of figures, only share a template with exact copies.
 
 Everything is DataFrame functions. Only hashes are grouped until few leaves
 are left: a leaf with too few lines can't hold a recurring template.
@@ -22,6 +24,7 @@ from streamscore.llm.batches import free_name
 from streamscore.session import run_folder
 from streamscore.sources.tables import read_table, write_side_table
 
+FIELD = "<*>"  # stands for a word with digits
 LEADING_WORDS = 3  # depth of the tree below the word count
 SIMILARITY = 0.8  # share of positions in which a line agrees with its template
 MIN_TEXTS = 10  # different texts that make a template recurring
@@ -31,16 +34,22 @@ def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, text_hash, pos, leaf, words) per line that isn't blank."""
     lines = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                         F.posexplode(F.split(docs[text_col], "\n")).alias("pos", "line"))
-    fields = F.regexp_replace(F.trim("line"), r"\S*\d\S*", "<*>")
+    fields = F.regexp_replace(F.trim("line"), r"\S*\d\S*", FIELD)
+    fixed = F.size(F.filter("words", lambda word: word != FIELD))
     return (lines.where(F.trim("line") != "")
-            .select("id", "text_hash", "pos", F.split(fields, r"\s+").alias("words"))
+            .select("id", "text_hash", "pos", "line", F.split(fields, r"\s+").alias("words"))
+            .withColumn("words", F.when(2 * fixed >= F.size("words"), F.col("words")).otherwise(
+                F.array(F.trim("line")))).drop("line")
             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
 
 
 def alike(left: str, right: str, similarity: float) -> Column:
-    """Whether two lines of one length agree in enough positions."""
-    same = F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda equal: equal)
-    return F.size(same) >= F.lit(similarity) * F.size(left)
+    """Whether two lines of one length are equal, or agree in enough positions
+    and in fixed words in half of them."""
+    same = F.filter(F.zip_with(left, right, lambda a, b: F.when(a == b, a)), F.isnotnull)
+    fixed = F.filter(same, lambda word: word != FIELD)
+    return (F.col(left) == F.col(right)) | (
+        (F.size(same) >= F.lit(similarity) * F.size(left)) & (2 * F.size(fixed) >= F.size(left)))
 
 
 def parts(similarity: float) -> Column:

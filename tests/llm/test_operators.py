@@ -137,6 +137,12 @@ def test_a_leaf_has_several_templates(spark):
     assert [r["lines_dropped"] for r in found] == [0] + [1] * 19 + [0] * 2
 
 
+def test_rows_of_figures_go_only_as_exact_copies(spark):
+    texts = [f"{prose(i, 12)}\n{i}.5 {i * 7} {i + 40}\n1 2 3 4" for i in range(12)]
+    found = without_recurring_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0]] + [t[:-8] for t in texts[1:]]
+
+
 def test_label_model_finds_the_better_voters():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.3
