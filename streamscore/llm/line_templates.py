@@ -7,7 +7,8 @@ positions share its template, so words that vary within it are generalised
 away; a leaf has as many templates as it has such lines. A template found in
 enough different texts is boilerplate: its first line stays, the others go.
 A template must keep fixed words in half of its positions; lines with fewer,
-such as rows of figures, only share a template with exact copies.
+such as rows of figures, only share a template with exact copies. A long line
+is a passage, of which exact copies in two texts are enough.
 
 Everything is DataFrame functions. Only hashes are grouped until few leaves
 are left: a leaf with too few lines can't hold a recurring template.
@@ -28,19 +29,28 @@ FIELD = "<*>"  # stands for a word with digits
 LEADING_WORDS = 3  # depth of the tree below the word count
 SIMILARITY = 0.8  # share of positions in which a line agrees with its template
 MIN_TEXTS = 10  # different texts that make a template recurring
+LONG_LINE, LONG_TEXTS = 50, 2  # words of a long line, and different texts that make it recurring
 
 
-def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_hash, pos, leaf, words) per line that isn't blank."""
+def parsed_lines(docs: DataFrame, id_col: str, text_col: str, min_texts: int) -> DataFrame:
+    """(id, text_hash, pos, leaf, words, needed) per line that isn't blank, and
+    once more per long line, in a leaf of its exact copies and without words;
+    needed is the number of texts that make it recurring."""
     lines = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                         F.posexplode(F.split(docs[text_col], "\n")).alias("pos", "line"))
     fields = F.regexp_replace(F.trim("line"), r"\S*\d\S*", FIELD)
     fixed = F.size(F.filter("words", lambda word: word != FIELD))
+    words = F.when(2 * fixed >= F.size("words"), F.col("words")).otherwise(F.array(F.trim("line")))
+    copy = F.struct(F.xxhash64(F.trim("line")).alias("leaf"), F.lit(None).cast(
+        "array<string>").alias("words"), F.lit(min(LONG_TEXTS, min_texts)).alias("needed"))
+    template = F.struct(F.xxhash64(F.size("kept"), F.slice("kept", 1, LEADING_WORDS)).alias("leaf"),
+                        F.col("kept").alias("words"), F.lit(min_texts).alias("needed"))
     return (lines.where(F.trim("line") != "")
             .select("id", "text_hash", "pos", "line", F.split(fields, r"\s+").alias("words"))
-            .withColumn("words", F.when(2 * fixed >= F.size("words"), F.col("words")).otherwise(
-                F.array(F.trim("line")))).drop("line")
-            .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
+            .withColumn("kept", words)
+            .select("id", "text_hash", "pos", F.explode_outer(F.array(
+                template, F.when(F.size("words") >= LONG_LINE, copy))).alias("line"))
+            .where("line is not null").select("id", "text_hash", "pos", "line.*"))
 
 
 def alike(left: str, right: str, similarity: float) -> Column:
@@ -105,22 +115,24 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, similarity: flo
                     min_texts: int) -> DataFrame:
     """(id, text_hash, positions) of lines to drop, for texts that have any."""
     folder = run_folder(docs.sparkSession, "lines")
-    lines = parsed_lines(docs, id_col, text_col)
+    lines = parsed_lines(docs, id_col, text_col, min_texts)
     # Stored, so that Spark knows the size when it chooses the next join.
-    busy = write_side_table(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
-                            .where(F.col("n") >= min_texts).select("leaf"), f"{folder}/leaves")
-    lines = write_side_table(lines.join(busy, "leaf", "left_semi").withColumn(
+    busy = write_side_table(lines.groupBy("leaf", "needed").agg(F.count(F.lit(1)).alias("n"))
+                            .where("n >= needed").select("leaf", "needed"), f"{folder}/leaves")
+    lines = write_side_table(lines.join(busy, ["leaf", "needed"], "left_semi").withColumn(
         "form", F.xxhash64("words")), f"{folder}/lines")
-    forms = lines.groupBy("leaf", "form").agg(F.first("words").alias("words"),
+    forms = lines.where("words is not null").groupBy("leaf", "form").agg(F.first("words").alias("words"),
                                               F.count(F.lit(1)).alias("n"))
     shared = write_side_table(templates(forms, similarity, min_texts, folder), f"{folder}/templates")
-    placed = write_side_table(lines.drop("words").join(shared, ["leaf", "form"]), f"{folder}/placed")
-    recurring = (placed.groupBy("leaf", "template", "text_hash")
+    copies = lines.where("words is null").drop("words").withColumn("template", F.col("form"))
+    placed = write_side_table(lines.where("words is not null").drop("words").join(
+        shared, ["leaf", "form"]).unionByName(copies), f"{folder}/placed")
+    recurring = (placed.groupBy("leaf", "template", "needed", "text_hash")
                  .agg(F.min(F.struct("id", "text_hash", "pos")).alias("first"))
-                 .groupBy("leaf", "template")
+                 .groupBy("leaf", "template", "needed")
                  .agg(F.count(F.lit(1)).alias("texts"), F.min("first").alias("first"))
-                 .where(F.col("texts") >= min_texts))
-    return (placed.join(recurring, ["leaf", "template"])
+                 .where("texts >= needed"))
+    return (placed.join(recurring, ["leaf", "template", "needed"])
             .where(~F.struct("id", "text_hash", "pos").eqNullSafe(F.col("first")))
             .groupBy("id", "text_hash").agg(F.collect_set("pos").alias("positions")))
 

@@ -143,6 +143,14 @@ def test_rows_of_figures_go_only_as_exact_copies(spark):
     assert [r["text"] for r in found] == [texts[0]] + [t[:-8] for t in texts[1:]]
 
 
+def test_a_long_line_recurs_from_two_texts_on(spark):
+    passage, short = prose(99, 55), prose(98, 40)
+    texts = [f"{prose(i, 30)}\n{passage}\n{short}" for i in range(3)]
+    found = without_recurring_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0]] + [
+        f"{prose(i, 30)}\n{short}" for i in (1, 2)]
+
+
 def test_label_model_finds_the_better_voters():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.3
