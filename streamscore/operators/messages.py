@@ -3,6 +3,8 @@ delivery checks (redeliveries, offset gaps, late messages, key skew)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,17 @@ def decoded(messages: DataFrame, value_name: str = "value") -> DataFrame:
 
 
 def parsed_clinical(messages: DataFrame, keep: tuple[str, ...] = (
-        "topic", "partition", "offset", "timestamp", "key", "value")) -> DataFrame:
+        "topic", "partition", "offset", "timestamp", "key", "value"),
+        parse: Callable[..., DataFrame] = with_parsed_fields) -> DataFrame:
     """Envelope columns ``keep`` plus the eleven clinical features parsed from
     the JSON value (columns named as in the records table). The key is
-    decoded text; ``value`` stays the raw bytes."""
+    decoded text; ``value`` stays the raw bytes. ``parse`` may be
+    ``with_repaired_fields``, for messages that a producer wrote wrongly."""
     names = {message_field_name(c): c for c in CLINICAL_FEATURES}
     base = messages.select(*[decode_utf8("key").alias("key") if c == "key" else F.col(c)
                              for c in keep],
                            decode_utf8("value").alias("_json"))
-    return with_parsed_fields(base, "_json", CLINICAL_MESSAGE_SCHEMA, names).drop("_json")
+    return parse(base, "_json", CLINICAL_MESSAGE_SCHEMA, names).drop("_json")
 
 
 def clinical_reject_reason(seen: Column) -> Column:
@@ -63,20 +67,19 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per topic partition: rows, distinct offsets, offset range, offsets
     missing from the range and redelivered rows.
 
-    Offsets are first counted per (topic, partition, offset), hashed over all
-    tasks, and only these per-offset rows are combined per partition, with
-    partial aggregation, so a hot partition is spread over the cluster.
+    Every task marks the offsets it sees in bitmaps, one per range of 32,768
+    offsets, so a shuffled row stands for a whole range and a hot partition is
+    spread over the cluster by its ranges.
     """
-    per_offset = messages.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"))
-    out = per_offset.groupBy("topic", "partition").agg(
-        F.sum("copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_offsets"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"))
+    ranges = messages.groupBy("topic", "partition", F.bitmap_bucket_number("offset")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset"))).alias("offsets"),
+        F.min("offset").alias("first"), F.max("offset").alias("last"))
+    out = ranges.groupBy("topic", "partition").agg(
+        F.sum("rows").alias("rows"), F.sum("offsets").alias("distinct_offsets"),
+        F.min("first").alias("first_offset"), F.max("last").alias("last_offset"))
     return out.select(
-        "topic", "partition", "rows", "distinct_offsets", "first_offset", "last_offset",
-        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets"))
+        "*", (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets"))
         .alias("missing_offsets"),
         (F.col("rows") - F.col("distinct_offsets")).alias("redelivered"))
 

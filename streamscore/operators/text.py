@@ -67,18 +67,24 @@ def filtered_tokens(docs: DataFrame, text_col: str, stop_words: list[str]) -> Da
 def term_counts(tokens: DataFrame, id_col: str, tokens_col: str = FILTERED) -> DataFrame:
     """(id, term, term_count): occurrences of each term in each document.
 
-    Exploding is row-local and the partial aggregation combines repeats of a
-    term within a document before the shuffle, so the shuffle carries one
-    row per distinct (document, term).
-    """
-    return (explode_terms(tokens, tokens_col, id_col)
-            .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("term_count")))
+    A document is one row, so nothing is shuffled: sorting its tokens puts
+    repeats side by side, and a term's count is the length of its run. Rows with
+    equal ids are documents of their own."""
+    ordered = tokens.select(id_col, F.sort_array(tokens_col).alias("ordered"))
+    starts = ordered.select("*", F.filter(F.transform("ordered", lambda term, i: F.when(
+        (i == 0) | (F.get("ordered", i - 1) != term), i)), F.isnotnull).alias("starts"))
+    runs = starts.select(id_col, F.transform("starts", lambda start, i: F.struct(
+        F.get("ordered", start).alias("term"),
+        (F.coalesce(F.get("starts", i + 1), F.size("ordered")) - start).cast("long").alias(
+            "term_count"))).alias("runs"))
+    return (runs.select(id_col, F.explode_outer("runs").alias("run"))
+            .where(F.col("run").isNotNull()).select(id_col, "run.*"))
 
 
 def stored_term_counts(tokens: DataFrame, id_col: str, tokens_col: str = FILTERED) -> DataFrame:
     """``term_counts`` written once to the shared checkpoint folder, for jobs
     that read the counts twice (the vocabulary, then the weights): the
-    corpus is tokenized and shuffled once and the lineage ends there."""
+    corpus is tokenized once and the lineage ends there."""
     shared_folder(tokens.sparkSession)
     return term_counts(tokens, id_col, tokens_col).checkpoint(eager=True)
 

@@ -13,7 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamscore.functions.messages import decode_utf8, truncate_utc
+from streamscore.functions.messages import (
+    decode_utf8, truncate_utc, verdict, with_repaired_fields)
 from streamscore.functions.split import is_training
 from streamscore.operators import messages as msg
 from streamscore.operators import text as tx
@@ -23,12 +24,13 @@ from streamscore.plans import clinical, reviews
 from streamscore.plans.sqlparts import category_index_cte, seen_sql
 from streamscore.schema import (
     CLINICAL, CLINICAL_FEATURES, CLINICAL_INPUT_TOPIC, CLINICAL_OUTPUT_TOPIC,
-    REVIEW_INPUT_TOPIC, REVIEW_OUTPUT_TOPIC, message_field_name)
+    REVIEW_INPUT_TOPIC, REVIEW_OUTPUT_TOPIC, RISK_PHRASES, message_field_name)
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import (
     data_version, load_classifier, load_pipeline, lookup, publish)
 from streamscore.sources.tables import read_table, table_path, write_side_table
-from streamscore.sources.topics import FileTransport, read_topic, stream_topic, topic_folder
+from streamscore.sources.topics import (
+    FileTransport, read_topic, stream_topic, topic_folder, write_topic)
 from streamscore.streaming import monitor, serve
 
 HEART_MESSAGES = "heart_messages"
@@ -165,6 +167,30 @@ def heart_risk_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return msg.share_by_key(_scored_heart(spark, folder))
 
 
+def replay_heart_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Score rejected clinical messages whose readings are complete but wrongly
+    written: in an array of their own, with other letter case in field names, or
+    with quoted numbers. Their verdicts go to the verdict topic; messages that
+    stay rejected go to a quarantine table with the first reason."""
+    model, work = load_pipeline(clinical_artifact(spark, folder)), run_folder(spark, "clinical-replay")
+    seen, place = seen_categories(model.stages[0], CLINICAL), ("topic", "partition", "offset", "key")
+    rejected = msg.parsed_clinical(heart_topic(spark, folder)).where(
+        msg.clinical_reject_reason(seen).isNotNull())
+    envelope = rejected.select("topic", "partition", "offset", "timestamp", "key", "value")
+    # Stored, as it is read for the verdicts and for the quarantine.
+    repaired = write_side_table(
+        msg.parsed_clinical(envelope, (*place, "value"), with_repaired_fields).withColumn(
+            "reason", msg.clinical_reject_reason(seen)), f"{work}/repaired")
+    write_side_table(repaired.where(F.col("reason").isNotNull()).select(*place, "reason"),
+                     f"{work}/quarantine")
+    scored = write_side_table(
+        model.transform(repaired.where(F.col("reason").isNull()).drop("value", "reason")).select(
+            *place, *CLINICAL_FEATURES, verdict("prediction", RISK_PHRASES).alias("value")),
+        f"{work}/scored")
+    write_topic(scored.select(*serve.VERDICT_COLUMNS), FileTransport(work), CLINICAL_OUTPUT_TOPIC)
+    return scored
+
+
 # --------------------------------------------------------------- streams
 
 

@@ -90,6 +90,18 @@ def topic_sink(df: DataFrame, transport, topic: str) -> DataStreamWriter:
             .option("path", topic_folder(transport, topic)))
 
 
+def write_topic(df: DataFrame, transport, topic: str) -> None:
+    """Append the rows of a table to ``topic``, as ``topic_sink`` does with a
+    stream's."""
+    if isinstance(transport, KafkaTransport):
+        writer = kafka_records(df, topic).write.format("kafka").option(
+            "kafka.bootstrap.servers", transport.servers)
+        writer.options(**{key: value for key, value in transport.options.items()
+                          if key.startswith("kafka.")}).save()
+    else:
+        df.write.mode("append").parquet(topic_folder(transport, topic))
+
+
 def kafka_records(df: DataFrame, topic: str) -> DataFrame:
     """Verdict rows as Kafka records of ``topic``: key and value as bytes, the
     source topic, partition and offset as headers."""
