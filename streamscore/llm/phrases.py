@@ -8,7 +8,8 @@ frequent ones are joined again.
 
 The relation lies in blocks, so that adjacent positions meet within a row. The
 table is bucketed by block: the frequent phrases of a block come to it, and the
-relation itself never moves. What is shuffled is one row per phrase and block.
+relation itself never moves. What is shuffled is a row of numbers per phrase and
+block: a phrase is named by the ids of its first and last words but one.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from streamscore.sources.tables import read_table, write_side_table
 LONGEST, LEAST_COUNT = 4, 30  # words of a phrase, occurrences of a frequent one
 CONTAINED_PERCENT = 80  # of a phrase's occurrences, within one longer phrase
 TOP = 2000  # phrases reported per language
-BLOCK_WORDS, ROWS_AT_ONCE = 2_000_000, 200_000
+BLOCK_WORDS, ROWS_AT_ONCE = 4_000_000, 200_000
 UNKNOWN = "und"  # language of texts without one
 
 # Bytes of a text: A-Z in lower case, piece ends as BREAK (no UTF-8 text has that
@@ -88,27 +89,45 @@ def joined(text: np.ndarray, length: int, words: int) -> np.ndarray:
     return found
 
 
+def block_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, word, block, at, n): each block's words, where they first stand and
+    how often they occur."""
+    for batch in batches:
+        for row in batch.itertuples():
+            text = np.frombuffer(row.text, "<u4")
+            found, first, counts = np.unique(text, return_index=True, return_counts=True)
+            yield pd.DataFrame({"lang": row.lang, "word": row.words, "block": row.block,
+                                "at": first[found > 0], "n": counts[found > 0]})
+
+
 def longer_phrases(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """(lang, phrase, block, code, n) of each block's phrases of ``length`` words
-    whose first and last ``length - 1`` words are both frequent."""
+    """(left, right, block, at, n): each block's phrases of ``length`` words whose
+    first and last ``length - 1`` words are frequent phrases, named by their ids."""
     for batch in batches:
         for row in batch.itertuples():
             text = np.frombuffer(row.text, "<u4").astype(np.int64)
-            if length == 1:
-                starts = text > 0
-            else:
-                frequent = np.isin(joined(text, length - 1, len(row.words)), row.codes)
-                starts = frequent[:-1] & frequent[1:]
-            at = np.flatnonzero(starts)
-            codes, first, counts = np.unique(joined(text, length, len(row.words))[at],
-                                             return_index=True, return_counts=True)
-            words, at = np.array(["", *row.words], object), at[first]
+            shorter = joined(text, length - 1, len(row.words))
+            known = shorter[np.asarray(row.places)]
+            order = np.argsort(known)
+            place = order[np.minimum(np.searchsorted(known, shorter, sorter=order), len(order) - 1)]
+            ids = np.where(known[place] == shorter, np.asarray(row.ids)[place], -1)
+            at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+            _, first, counts = np.unique(joined(text, length, len(row.words))[at],
+                                         return_index=True, return_counts=True)
+            at = at[first]
             for start in range(0, len(at), ROWS_AT_ONCE):
-                some = slice(start, start + ROWS_AT_ONCE)
-                phrases = reduce(lambda left, step: left + " " + words[text[at[some] + step]],
-                                 range(1, length), words[text[at[some]]])
-                yield pd.DataFrame({"lang": row.lang, "phrase": phrases, "block": row.block,
-                                    "code": codes[some], "n": counts[some]})
+                some = at[start:start + ROWS_AT_ONCE]
+                yield pd.DataFrame({"left": ids[some], "right": ids[some + 1], "block": row.block,
+                                    "at": some, "n": counts[start:start + ROWS_AT_ONCE]})
+
+
+def frequent(found: DataFrame, key: list[str], least: int) -> DataFrame:
+    """The rows of phrases that occur ``least`` times over all blocks, with that
+    number as ``a`` and an id per phrase."""
+    phrase = Window.partitionBy(*key)
+    return (found.withColumn("a", F.sum("n").over(phrase)).where(F.col("a") >= least).drop("n")
+            .withColumn("row", F.monotonically_increasing_id())
+            .withColumn("id", F.min("row").over(phrase)).drop("row"))
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -126,24 +145,30 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     (rows.mapInPandas(occurrence_blocks,
                       "block long, lang string, n long, words array<string>, text binary")
      .write.bucketBy(buckets, "block").option("path", f"{folder}/occurrences").saveAsTable(table))
-    occurrences, counted = spark.table(table).drop("n"), []
-    for length in range(1, longest + 1):
-        known = occurrences
-        if counted:
-            frequent = counted[-1].groupBy("block").agg(F.collect_list("code").alias("codes"))
-            known = occurrences.join(frequent.hint("shuffle_merge"), "block")
-        found = known.mapInPandas(lambda batches, length=length: longer_phrases(batches, length),
-                                  "lang string, phrase string, block long, code long, n long")
-        total = F.sum("n").over(Window.partitionBy("lang", "phrase"))
-        counted.append(write_side_table(
-            found.withColumn("a", total).where(F.col("a") >= least).drop("n"), f"{folder}/{length}"))
-    totals = write_side_table(spark.table(table).groupBy("lang").agg(F.sum("n").alias("n")),
-                              f"{folder}/totals")
+    occurrences = spark.table(table)
+    totals = write_side_table(occurrences.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")
+    words = occurrences.drop("n").mapInPandas(
+        block_words, "lang string, word string, block long, at int, n long")
+    held = write_side_table(frequent(words, ["lang", "word"], least), f"{folder}/1")
+    counts = [write_side_table(held.groupBy("id").agg(
+        F.first("lang").alias("lang"), F.first("word").alias("phrase"), F.first("a").alias("a"),
+        F.lit(1).alias("length")), f"{folder}/1-counts")]
+    for length in range(2, longest + 1):
+        places = held.groupBy("block").agg(F.collect_list("at").alias("places"),
+                                           F.collect_list("id").alias("ids"))
+        found = occurrences.drop("n").join(places.hint("shuffle_merge"), "block").mapInPandas(
+            lambda batches, length=length: longer_phrases(batches, length),
+            "left long, right long, block long, at int, n long")
+        held = write_side_table(frequent(found, ["left", "right"], least), f"{folder}/{length}")
+        left = counts[-1].select(F.col("id").alias("left"), "lang", "phrase")
+        right = counts[-1].select(F.col("id").alias("right"),
+                                  F.substring_index("phrase", " ", -1).alias("last"))
+        one = held.groupBy("id").agg(*(F.first(c).alias(c) for c in ("left", "right", "a")))
+        counts.append(write_side_table(one.join(left, "left").join(right, "right").select(
+            "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "a",
+            F.lit(length).alias("length")), f"{folder}/{length}-counts"))
     spark.sql(f"DROP TABLE {table}")
-    counts = reduce(DataFrame.unionByName, [
-        part.groupBy("lang", "phrase").agg(F.max("a").alias("a")).withColumn("length", F.lit(i))
-        for i, part in enumerate(counted, 1)])
-    return write_side_table(counts, f"{folder}/counts"), totals
+    return reduce(DataFrame.unionByName, counts).drop("id"), totals
 
 
 def part(start: Column, length: Column) -> Column:
