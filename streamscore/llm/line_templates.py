@@ -32,27 +32,54 @@ MIN_TEXTS = 10  # different texts that make a template recurring
 LONG_LINE, LONG_TEXTS = 50, 2  # words of a long line, and different texts that make it recurring
 
 
+def with_words(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``size``, the words of ``line``, and ``words``: these with
+    fields generalised, or the line itself as the only word where fewer than half
+    would stay fixed."""
+    fields = F.split(F.regexp_replace(F.trim("line"), r"\S*\d\S*", FIELD), r"\s+")
+    fixed = F.size(F.filter("fields", lambda word: word != FIELD))
+    return lines.withColumn("fields", fields).withColumns({
+        "size": F.size("fields"), "words": F.when(2 * fixed >= F.size("fields"), F.col("fields"))
+        .otherwise(F.array(F.trim("line")))}).drop("fields")
+
+
 def parsed_lines(docs: DataFrame, id_col: str, text_col: str, min_texts: int) -> DataFrame:
-    """(id, text_hash, pos, leaf, words, needed) per line that isn't blank, and
-    once more per long line, in a leaf of its exact copies and without words;
-    needed is the number of texts that make it recurring."""
+    """(id, text_hash, pos, leaf, form, needed) per line that isn't blank, and
+    once more per long line, in a leaf of its exact copies and without a form;
+    form is a hash of the words, needed the number of texts that make the line
+    recurring."""
     lines = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                         F.posexplode(F.split(docs[text_col], "\n")).alias("pos", "line"))
-    fields = F.regexp_replace(F.trim("line"), r"\S*\d\S*", FIELD)
-    fixed = F.size(F.filter("words", lambda word: word != FIELD))
-    words = F.when(2 * fixed >= F.size("words"), F.col("words")).otherwise(F.array(F.trim("line")))
-    copy = F.struct(F.xxhash64(F.trim("line")).alias("leaf"), F.lit(None).cast(
-        "array<string>").alias("words"), F.lit(min(LONG_TEXTS, min_texts)).alias("needed"))
-    template = F.struct(F.xxhash64(F.size("kept"), F.slice("kept", 1, LEADING_WORDS)).alias("leaf"),
-                        F.col("kept").alias("words"), F.lit(min_texts).alias("needed"))
-    return (lines.where(F.trim("line") != "")
-            .select("id", "text_hash", "pos", "line", F.split(fields, r"\s+").alias("words"))
-            .withColumn("kept", words)
+    copy = F.struct(F.xxhash64(F.trim("line")).alias("leaf"), F.lit(None).cast("long").alias("form"),
+                    F.lit(min(LONG_TEXTS, min_texts)).alias("needed"))
+    template = F.struct(F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
+                        F.xxhash64("words").alias("form"), F.lit(min_texts).alias("needed"))
+    return (with_words(lines.where(F.trim("line") != ""))
             .select("id", "text_hash", "pos", F.explode_outer(F.array(
-                template, F.when(F.size("words") >= LONG_LINE, copy))).alias("line"))
+                template, F.when(F.col("size") >= LONG_LINE, copy))).alias("line"))
             .where("line is not null").select("id", "text_hash", "pos", "line.*"))
 
 
+def line_forms(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str,
+               folder: str) -> DataFrame:
+    """(leaf, form, words, n lines) of ``lines``. The words of each form are read
+    from one of its documents, so no other line's words are moved."""
+    firsts = lines.groupBy("leaf", "form").agg(
+        F.min(F.struct("id", "text_hash", "pos")).alias("at"), F.count(F.lit(1)).alias("n"))
+    # Stored, so that Spark knows the size when it chooses the join.
+    wanted = write_side_table(firsts.groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
+        "at.pos", "leaf", "form", "n")).alias("wanted")), f"{folder}/wanted")
+    texts = docs.select(docs[id_col].alias("own_id"), docs[text_col].alias("text"))
+    found = texts.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (
+        F.xxhash64("text") == F.col("text_hash"))).select("wanted", F.split("text", "\n").alias("lines"))
+    picked = found.select(F.explode(F.transform("wanted", lambda one: F.struct(
+        one["leaf"].alias("leaf"), one["form"].alias("form"), one["n"].alias("n"),
+        F.get("lines", one["pos"]).alias("line")))).alias("one"))
+    # Repeated rows give their forms repeatedly.
+    return with_words(picked.select("one.*")).groupBy("leaf", "form").agg(
+        F.first("words").alias("words"), F.first("n").alias("n"))
+
+
 def alike(left: str, right: str, similarity: float) -> Column:
     """Whether two lines of one length are equal, or agree in enough positions
     and in fixed words in half of them."""
@@ -115,18 +142,18 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, similarity: flo
                     min_texts: int) -> DataFrame:
     """(id, text_hash, positions) of lines to drop, for texts that have any."""
     folder = run_folder(docs.sparkSession, "lines")
-    lines = parsed_lines(docs, id_col, text_col, min_texts)
-    # Stored, so that Spark knows the size when it chooses the next join.
-    busy = write_side_table(lines.groupBy("leaf", "needed").agg(F.count(F.lit(1)).alias("n"))
-                            .where("n >= needed").select("leaf", "needed"), f"{folder}/leaves")
-    lines = write_side_table(lines.join(busy, ["leaf", "needed"], "left_semi").withColumn(
-        "form", F.xxhash64("words")), f"{folder}/lines")
-    forms = lines.where("words is not null").groupBy("leaf", "form").agg(F.first("words").alias("words"),
-                                              F.count(F.lit(1)).alias("n"))
-    shared = write_side_table(templates(forms, similarity, min_texts, folder), f"{folder}/templates")
-    copies = lines.where("words is null").drop("words").withColumn("template", F.col("form"))
-    placed = write_side_table(lines.where("words is not null").drop("words").join(
-        shared, ["leaf", "form"]).unionByName(copies), f"{folder}/placed")
+    # Only hashes and places are stored and joined, never texts or words.
+    lines = write_side_table(parsed_lines(docs, id_col, text_col, min_texts), f"{folder}/all")
+    busy = lines.groupBy("leaf", "needed").agg(F.count(F.lit(1)).alias("n")).where(
+        "n >= needed").select("leaf", "needed")
+    lines = write_side_table(lines.join(busy.hint("merge"), ["leaf", "needed"], "left_semi"),
+                             f"{folder}/lines")
+    formed = lines.where("form is not null")
+    shared = write_side_table(templates(line_forms(formed, docs, id_col, text_col, folder),
+                                        similarity, min_texts, folder), f"{folder}/templates")
+    copies = lines.where("form is null").withColumn("template", F.lit(None).cast("long"))
+    placed = write_side_table(formed.join(shared, ["leaf", "form"]).unionByName(copies),
+                              f"{folder}/placed").withColumn("template", F.coalesce("template", "leaf"))
     recurring = (placed.groupBy("leaf", "template", "needed", "text_hash")
                  .agg(F.min(F.struct("id", "text_hash", "pos")).alias("first"))
                  .groupBy("leaf", "template", "needed")
@@ -153,7 +180,7 @@ def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: s
         run_folder(docs.sparkSession, "drops")).select(
             F.struct("id", "text_hash", "positions").alias(own))
     joined = docs.drop("lines_dropped").join(
-        drops, docs[id_col].eqNullSafe(F.col(f"`{own}`.id"))
+        drops.hint("merge"), docs[id_col].eqNullSafe(F.col(f"`{own}`.id"))
         & (F.xxhash64(docs[text_col]) == F.col(f"`{own}`.text_hash")), "left")
     positions = F.col(f"`{own}`.positions")
     kept = F.array_join(F.filter(F.split(text_col, "\n"),
