@@ -99,10 +99,11 @@ def fit_scorer(docs: DataFrame, text_col: str, sample_rows: int = SAMPLE_ROWS) -
                 "shares": [shape_shares(t.split(), buckets).tobytes() for t in batch["text"]]})
 
     texts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    # A threshold on the text's hash draws the sample where the rows are.
+    # A threshold on the text's hash draws the sample where the rows are. Copies
+    # are drawn together, so each text counts once.
     share = min(1.0, sample_rows / max(1, docs.count()))
     drawn = texts.where((F.xxhash64("text") / float(1 << 63) + 1) / 2 <= share)
-    found = drawn.mapInPandas(described, "votes array<int>, shares binary").limit(
+    found = drawn.distinct().mapInPandas(described, "votes array<int>, shares binary").limit(
         2 * sample_rows).toPandas()
     if not len(found):
         return np.zeros(BUCKETS + 1)

@@ -81,11 +81,13 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     Both sides have (id long, terms array<int>, weights array<long>). A row
     without terms scores 0 with everything. A query never meets candidates with
     its own id. Rows with a null id, terms or weights are left out; a term
-    given twice counts with the sum of its weights; repeated rows are repeated
-    candidates. Fewer than ``k`` candidates are all returned."""
+    given twice counts with the sum of its weights. Repeated rows are repeated
+    candidates, but a query id is searched once, with its smallest row. Fewer than ``k`` candidates are all returned."""
     whole = "id is not null and terms is not null and weights is not null"
     queries, candidates = (side.select("id", "terms", "weights").where(whole)
                            for side in (queries, candidates))
+    queries = queries.groupBy("id").agg(F.min(F.struct("terms", "weights")).alias("row")).select(
+        "id", "row.*")
     rows = max(1, math.ceil(queries.count() / QUERY_BLOCK))
     columns = max(1, math.ceil(candidates.count() / CANDIDATE_BLOCK))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Set
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ STEMS = (4, 5, 6)  # letters of a word beginning that is a term of its own
 LEAST_TEXTS = 3  # texts a term must occur in to be learned from
 LEAST_EXCESS = 6.0  # deviations above chance of a voter's share of toxic texts
 REMEMBERED = 500_000  # words whose terms a task remembers
+PUNCTUATION = ".,;:!?\"'()[]"
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -42,6 +43,21 @@ def terms(word: str) -> set[str]:
     return found | {w[:n] + "*" for w in found for n in STEMS if len(w) > n}
 
 
+def words(text: str | None) -> set[str]:
+    """The different words of a text, in lower case and without punctuation."""
+    return {word.strip(PUNCTUATION) for word in set((text or "").lower().split())}
+
+
+def present(found: Iterable[Set[str]]) -> set[str]:
+    """The terms of a text from those of its different words: words that occur,
+    and beginnings that two words or more share. One word may begin so by chance."""
+    once, twice = set(), set()
+    for held in found:
+        twice |= once & held
+        once |= held
+    return {term for term in once if term[-1] != "*" or term in twice}
+
+
 class Terms(dict):
     """Words to those of their terms that are in ``known``."""
 
@@ -57,14 +73,14 @@ class Terms(dict):
 
     def of(self, text: str | None) -> set[str]:
         """The known terms of a whole text."""
-        return set().union(*filter(None, map(self.__getitem__, set((text or "").lower().split()))))
+        return present(filter(None, map(self.__getitem__, words(text))))
 
 
 def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in slices(batches):
         counts = Counter(), Counter()
         for text, label in zip(batch["text"], batch["label"]):
-            counts[label].update(set().union(*map(terms, set((text or "").lower().split()))))
+            counts[label].update(present(map(terms, words(text))))
         found = list(counts[0].keys() | counts[1].keys())
         yield pd.DataFrame({"term": found, "clean": [counts[0][t] for t in found],
                             "toxic": [counts[1][t] for t in found]})

@@ -70,23 +70,25 @@ def record(kind: str, name: str, block: bytes, **fields: object) -> bytes:
 
 def page_records(page_id: int, url: str | None, payload: bytes, digest: str,
                  refers_to: int | None) -> Iterator[bytes]:
-    """The records of one page, without the empty lines that end them."""
+    """The records of one page, without the empty lines that end them. They are
+    named by page and payload, so equal rows have equal records."""
+    name = f"{page_id}:{digest}"
     about = {"Target-URI": "".join((url or "about:blank").split()),
              "Payload-Digest": f"sha1:{digest}"}
     if refers_to is not None:
-        yield record("revisit", f"{page_id}", HTTP + b"\r\n", **about, Profile=REVISIT_PROFILE,
-                     Refers_To=f"<urn:page:{refers_to}>")
+        yield record("revisit", name, HTTP + b"\r\n", **about, Profile=REVISIT_PROFILE,
+                     Refers_To=f"<urn:page:{refers_to}:{digest}>")
         return
     block = HTTP_CHUNKED + chunked(payload)
     parts = [block[at:at + SEGMENT_BYTES] for at in range(0, len(block), SEGMENT_BYTES)]
     if len(parts) == 1:
-        yield record("response", f"{page_id}", block, **about)
+        yield record("response", name, block, **about)
         return
-    yield record("response", f"{page_id}", parts[0], **about, Segment_Number=1)
+    yield record("response", name, parts[0], **about, Segment_Number=1)
     for number, part in enumerate(parts[1:], 2):
         last = {"Segment_Total_Length": len(block)} if number == len(parts) else {}
-        yield record("continuation", f"{page_id}:{number}", part, Segment_Number=number,
-                     Segment_Origin_ID=f"<urn:page:{page_id}>", **last)
+        yield record("continuation", f"{name}:{number}", part, Segment_Number=number,
+                     Segment_Origin_ID=f"<urn:page:{name}>", **last)
 
 
 def parsed_record(text: bytes) -> tuple | None:
@@ -98,10 +100,10 @@ def parsed_record(text: bytes) -> tuple | None:
     block = rest[:int(fields["Content-Length"])]
     if len(block) != int(fields["Content-Length"]):
         raise ValueError(f"record {fields['WARC-Record-ID']} is cut short")
-    number = {key: int(fields[key].strip("<>").removeprefix("urn:page:")) for key in (
+    number = {key: int(fields[key].strip("<>").removeprefix("urn:page:").split(":")[0]) for key in (
         "WARC-Segment-Number", "WARC-Segment-Total-Length", "WARC-Refers-To") if key in fields}
     origin = fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"])
-    return (int(origin.strip("<>").removeprefix("urn:page:")), fields["WARC-Type"], origin,
+    return (int(origin.strip("<>").removeprefix("urn:page:").split(":")[0]), fields["WARC-Type"], origin,
             number.get("WARC-Segment-Number"), number.get("WARC-Segment-Total-Length"),
             fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"),
             number.get("WARC-Refers-To"), block)
@@ -139,7 +141,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, type, digest, refers_to, payload) of the pages in WARC files.
 
-    Revisits have a null payload. A missing segment, a wrong total length or a
+    Revisits have a null payload. Rows that were written repeatedly come back at
+    least once, those in segments only once. A missing segment, a wrong total length or a
     digest that doesn't fit the payload is an error."""
     texts = spark.read.option("lineSep", "\r\n\r\n" + VERSION.decode() + "\r\n").text(path).select(
         F.col("value").cast("binary").alias("text"))
@@ -174,21 +177,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segmented = found.where("segment is not null").groupBy("origin").agg(
         F.first("page_id").alias("page_id"), F.lit("response").alias("type"),
         F.max("digest").alias("digest"), F.max("refers_to").alias("refers_to"),
-        F.max("total").alias("total"), F.sort_array(F.collect_list(part)).alias("parts"))
+        F.max("total").alias("total"), F.sort_array(F.collect_set(part)).alias("parts"))
     return single.unionByName(segmented.drop("origin")).mapInPandas(
         decode, "page_id long, type string, digest string, refers_to long, payload binary")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as it comes back from archives written of all pages: size and
-    digest of its payload, and for revisits the page that holds it."""
+    digest of its payload, and for revisits the page that holds it. Equal rows
+    are one page."""
     path = run_folder(spark, "warc")
     write_archives(read_table(spark, folder, "pages"), path)
     pages = write_side_table(read_archives(spark, path).select(
         "page_id", F.length("payload").cast("long").alias("payload_bytes"), "digest", "type",
-        "refers_to"), f"{path}-pages")
+        "refers_to").distinct(), f"{path}-pages")
     held = pages.where("type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("held_bytes"))
-    return pages.join(held, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
+        F.col("page_id").alias("refers_to"), "digest", "payload_bytes")
+    # Only revisits look for the page that holds them.
+    revisits = pages.where("type = 'revisit'").drop("payload_bytes").join(
+        held, ["refers_to", "digest"])
+    return pages.where("type = 'response'").unionByName(revisits).select(
+        "page_id", "payload_bytes",
         F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")

@@ -234,3 +234,32 @@ def test_neighbour_walk_goes_on_to_its_end(spark):
     starts = spark.createDataFrame([(0,)], "query_id long")
     found = neighbours.search(points, graph, starts, 3).orderBy("distance").collect()
     assert [(r["other"], r["distance"]) for r in found] == [(0, 0.0), (11, 89.0), (10, 90.0)]
+
+
+def test_a_repeated_page_in_segments_is_one_page(spark, tmp_path):
+    page = (5, None, "<p>" + "long page " * 20_000)  # made-up pages
+    rows = [page, page, (4, "http://a", page[2]), (5, None, "other " * 20_000), (6, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(
+        f"{tmp_path}/pages.parquet")
+    found = sorted((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"])
+                   for r in warc.archived_pages(spark, str(tmp_path)).collect())
+    assert found == [(4, 200_003, "revisit", 5), (5, 120_000, "response", None),
+                     (5, 200_003, "response", None), (6, 0, "response", None)]
+
+
+def test_a_repeated_query_is_searched_once(spark):
+    rows = spark.createDataFrame([(i, [1, 2], [i, 1]) for i in [1, 2, 3, 4, 5, 5]],
+                                 "id long, terms array<int>, weights array<long>")
+    found = top_scores.top_scores(rows.where("id = 5"), rows, k=3).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(1, 4, 21), (2, 3, 16), (3, 2, 11)]
+
+
+def test_one_suspicious_word_does_not_make_a_text_toxic(spark):
+    rude = [f"grumbl{end}" for end in ("ick", "oft", "arn", "usk", "eep", "ald")]  # made-up words
+    rng = random.Random(3)
+    labelled = [(i, f"{prose(i)} {' '.join(rng.sample(rude, 3))}" if i % 4 == 0 else prose(i),
+                 int(i % 4 == 0)) for i in range(400)]
+    asked = [f"{prose(900)} grumblewood", f"{prose(901)} grumblick grumblusk grumbleep", None]
+    found = with_toxicity(docs(spark, asked), spark.createDataFrame(
+        labelled, "id long, text string, label int")).orderBy("doc_id").collect()
+    assert [r["toxicity"] >= 0.5 for r in found] == [False, True, False]
