@@ -33,7 +33,7 @@ from streamscore.sources.tables import read_table, write_side_table
 LONGEST, LEAST_COUNT = 4, 30  # words of a phrase, occurrences of a frequent one
 CONTAINED_PERCENT = 80  # of a phrase's occurrences, within one longer phrase
 TOP = 2000  # phrases reported per language
-BLOCK_WORDS, ROWS_AT_ONCE = 4_000_000, 200_000
+BLOCK_WORDS, ROWS_AT_ONCE = 2_000_000, 200_000
 UNKNOWN = "und"  # language of texts without one
 
 # Bytes of a text: A-Z in lower case, piece ends as BREAK (no UTF-8 text has that
@@ -106,13 +106,13 @@ def longer_phrases(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
     for batch in batches:
         for row in batch.itertuples():
             text = np.frombuffer(row.text, "<u4").astype(np.int64)
-            shorter = joined(text, length - 1, len(row.words))
+            shorter = joined(text, length - 1, row.words)
             known = shorter[np.asarray(row.places)]
             order = np.argsort(known)
             place = order[np.minimum(np.searchsorted(known, shorter, sorter=order), len(order) - 1)]
             ids = np.where(known[place] == shorter, np.asarray(row.ids)[place], -1)
             at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
-            _, first, counts = np.unique(joined(text, length, len(row.words))[at],
+            _, first, counts = np.unique(joined(text, length, row.words)[at],
                                          return_index=True, return_counts=True)
             at = at[first]
             for start in range(0, len(at), ROWS_AT_ONCE):
@@ -147,7 +147,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
      .write.bucketBy(buckets, "block").option("path", f"{folder}/occurrences").saveAsTable(table))
     occurrences = spark.table(table)
     totals = write_side_table(occurrences.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")
-    words = occurrences.drop("n").mapInPandas(
+    words = occurrences.select("block", "lang", "words", "text").mapInPandas(
         block_words, "lang string, word string, block long, at int, n long")
     held = write_side_table(frequent(words, ["lang", "word"], least), f"{folder}/1")
     counts = [write_side_table(held.groupBy("id").agg(
@@ -156,7 +156,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     for length in range(2, longest + 1):
         places = held.groupBy("block").agg(F.collect_list("at").alias("places"),
                                            F.collect_list("id").alias("ids"))
-        found = occurrences.drop("n").join(places.hint("shuffle_merge"), "block").mapInPandas(
+        texts = occurrences.select("block", F.size("words").alias("words"), "text")
+        found = texts.join(places.hint("shuffle_merge"), "block").mapInPandas(
             lambda batches, length=length: longer_phrases(batches, length),
             "left long, right long, block long, at int, n long")
         held = write_side_table(frequent(found, ["left", "right"], least), f"{folder}/{length}")
