@@ -9,6 +9,7 @@ classifier.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,13 +28,15 @@ from streamscore.schema import REVIEWS, VOCABULARY_LIMIT, TextSpec
 from streamscore.session import run_folder
 from streamscore.sources.artifacts import (
     data_version, load_classifier, load_pipeline, publish, save_classifier, save_pipeline)
-from streamscore.sources.tables import read_table, table_path
+from streamscore.sources.csv import read_review_csv_records
+from streamscore.sources.tables import read_table, table_path, write_side_table
 
 RECORDS = "review_records"
 STOP_WORDS = "stop_words"
 JOB_MAX_ITER = 100
 # What tuning tries, and the folds of its cross-validation.
 STRENGTHS, FOLDS = (0.0, 0.01, 0.1, 1.0), 3
+CONCURRENT_FITS = 4
 # Registry name of the text job's featurizer and classifier.
 ARTIFACT_KIND = "review-featurizer-classifier-v1"
 
@@ -137,6 +140,19 @@ def train_review_classifier_holdout_vocab(spark: SparkSession, folder: str) -> D
         "precision", "recall", "f1")
 
 
+def load_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled reviews from the CSV files under ``path``, damaged records
+    included. Sound records go to a table for training, damaged ones as they
+    stood to a quarantine table, so that loading loses nothing silently."""
+    work = run_folder(spark, "review-files")
+    # Stored whole first, so that the files are parsed once.
+    rows = write_side_table(read_review_csv_records(spark, path), f"{work}/all")
+    sound = F.col("record").isNull()
+    write_side_table(rows.where(sound).select("review_id", "review", "label"), f"{work}/reviews")
+    write_side_table(rows.where(~sound).select("review_id", "reason", "record"), f"{work}/quarantine")
+    return rows
+
+
 def tune_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the regularization strength by three-fold cross-validation on the
     training reviews, refit with it, evaluate on the test reviews and save the
@@ -156,11 +172,20 @@ def tune_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
         return classification_metrics(scored(model, rows, ["label"]), "label",
                                       "prediction").first()
 
+    def validated(strength: float, fold: int) -> Row:
+        return metrics(fitted(strength, train.where(F.col("fold") != fold)),
+                       train.where(F.col("fold") == fold))
+
     try:
+        train.count()  # cached once, before the fits that share it
+        # A fit is a row of short jobs, so fits side by side fill the cluster.
+        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+            scores = {(strength, fold): pool.submit(validated, strength, fold)
+                      for strength in STRENGTHS for fold in range(FOLDS)}
+            scores = {at: score.result() for at, score in scores.items()}
         tried = []
         for strength in STRENGTHS:
-            folds = [metrics(fitted(strength, train.where(F.col("fold") != fold)),
-                             train.where(F.col("fold") == fold)) for fold in range(FOLDS)]
+            folds = [scores[strength, fold] for fold in range(FOLDS)]
             tried.append((strength, sum(m["rows"] for m in folds),
                           sum(m["f1"] for m in folds) / FOLDS))
         best = max(tried, key=lambda row: (row[2], -row[0]))[0]

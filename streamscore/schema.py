@@ -105,3 +105,9 @@ ENVELOPE_SCHEMA = T.StructType([
 
 ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE_SCHEMA.fields)
 MESSAGE_ID = ("topic", "partition", "offset")
+
+# Verdicts as they are published, with the number of the delivery they answer.
+VERDICT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()), T.StructField("delivery", T.StringType())])

@@ -44,7 +44,7 @@ def load_classifier(path: str) -> LogisticRegressionModel:
 # modification time gives a new fingerprint and so a fresh fit.
 
 
-def _hadoop_path(spark, path: str):
+def hadoop_path(spark, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -55,7 +55,7 @@ def data_version(spark, *tables: str) -> str:
     however many files it has."""
     parts = []
     for table in tables:
-        fs, p = _hadoop_path(spark, table)
+        fs, p = hadoop_path(spark, table)
         status, content = fs.getFileStatus(p), fs.getContentSummary(p)
         parts.append(f"{status.getPath()}|{status.getModificationTime()}|"
                      f"{content.getLength()}|{content.getFileCount()}")
@@ -72,7 +72,7 @@ def _entry(spark, kind: str, version: str) -> str:
 
 def publish(spark, kind: str, version: str, paths: list[str]) -> None:
     """Record the saved artifact paths of ``kind`` trained on ``version``."""
-    fs, p = _hadoop_path(spark, _entry(spark, kind, version))
+    fs, p = hadoop_path(spark, _entry(spark, kind, version))
     out = fs.create(p, True)
     out.write(bytearray(json.dumps(paths).encode()))
     out.close()
@@ -80,7 +80,7 @@ def publish(spark, kind: str, version: str, paths: list[str]) -> None:
 
 def lookup(spark, kind: str, version: str) -> list[str] | None:
     """Published artifact paths for ``kind`` on ``version``, if all still exist."""
-    fs, p = _hadoop_path(spark, _entry(spark, kind, version))
+    fs, p = hadoop_path(spark, _entry(spark, kind, version))
     if not fs.exists(p):
         return None
     stream = fs.open(p)
@@ -90,7 +90,7 @@ def lookup(spark, kind: str, version: str) -> list[str] | None:
     reader.close()
     paths = json.loads(text)
     for path in paths:
-        afs, ap = _hadoop_path(spark, f"{path}/metadata")
+        afs, ap = hadoop_path(spark, f"{path}/metadata")
         if not afs.exists(ap):
             return None
     return paths

@@ -9,6 +9,7 @@ extra cells are dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamscore.schema import CLINICAL_RECORD_SCHEMA, REVIEW_RECORD_SCHEMA
@@ -46,3 +47,29 @@ def read_review_csv(spark: SparkSession, path: str, *, multi_line: bool = True,
     and newlines, so quoted multi-line cells are on by default."""
     return read_csv(spark, path, REVIEW_RECORD_SCHEMA, multi_line=multi_line,
                     escape=escape)
+
+
+def read_review_csv_records(spark: SparkSession, path: str, *, multi_line: bool = True
+                            ) -> DataFrame:
+    """Labelled reviews with what is wrong with damaged records: (review_id,
+    review, label, reason, record), one row per record of the files.
+
+    A sound record has neither reason nor record. A damaged one keeps its
+    review_id where it can be read and its whole text as ``record``; the reason is
+    'missing_cell', 'extra_cell', 'bad_id' or 'bad_label'. Quoted cells may span
+    lines, so a file is read by one task: store large inputs in many files, or
+    pass ``multi_line=False`` where no review has a line break, which lets Spark
+    split files."""
+    schema = T.StructType([*REVIEW_RECORD_SCHEMA, T.StructField("record", T.StringType())])
+    rows = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "record").option("escape", '"')
+            .option("nullValue", "\u0000").option("multiLine", str(multi_line).lower()).csv(path))
+    cells = F.from_csv("record", "id string, review string, label string, more string",
+                       {"escape": '"', "nullValue": "\u0000"})
+    reason = (F.when(F.col("record").isNull(), None)
+              .when(cells["more"].isNotNull(), "extra_cell")
+              .when(cells["label"].isNull(), "missing_cell")
+              .when(F.col("review_id").isNull(), "bad_id").otherwise("bad_label"))
+    sound = F.col("record").isNull()
+    return rows.select("review_id", F.when(sound, F.col("review")).alias("review"),
+                       F.when(sound, F.col("label")).alias("label"), reason.alias("reason"), "record")

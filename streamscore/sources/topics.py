@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamscore.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from streamscore.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, VERDICT_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -104,15 +104,12 @@ def write_topic(df: DataFrame, transport, topic: str) -> None:
 
 def kafka_records(df: DataFrame, topic: str) -> DataFrame:
     """Verdict rows as Kafka records of ``topic``: key and value as bytes, the
-    source topic, partition and offset as headers."""
-    headers = F.array(
-        F.struct(F.lit("source_topic").alias("key"),
-                 F.col("topic").cast("binary").alias("value")),
-        F.struct(F.lit("source_partition").alias("key"),
-                 F.col("partition").cast("string").cast("binary").alias("value")),
-        F.struct(F.lit("source_offset").alias("key"),
-                 F.col("offset").cast("string").cast("binary").alias("value")),
-    )
+    source topic, partition and offset as headers, and the delivery where there
+    is one."""
+    names = {"source_topic": "topic", "source_partition": "partition", "source_offset": "offset",
+             "delivery": "delivery"}
+    headers = F.array(*[F.struct(F.lit(name).alias("key"), F.col(column).cast("string").cast(
+        "binary").alias("value")) for name, column in names.items() if column in df.columns])
     return df.select(F.col("key").cast("binary").alias("key"),
                      F.col("value").cast("binary").alias("value"),
                      F.lit(topic).alias("topic"), headers.alias("headers"))
@@ -120,3 +117,24 @@ def kafka_records(df: DataFrame, topic: str) -> DataFrame:
 
 def topic_folder(transport: FileTransport, topic: str) -> str:
     return f"{transport.folder.rstrip('/')}/{topic}"
+
+
+def stream_verdicts(spark: SparkSession, transport, topic: str) -> DataFrame:
+    """The verdicts of an output topic as an unbounded stream: source topic,
+    partition and offset, key, value and delivery."""
+    if isinstance(transport, KafkaTransport):
+        records = _kafka_reader(spark.readStream, transport, topic).option(
+            "includeHeaders", "true").load()
+        return verdict_rows(records)
+    return spark.readStream.schema(VERDICT_SCHEMA).parquet(topic_folder(transport, topic))
+
+
+def verdict_rows(records: DataFrame) -> DataFrame:
+    """Kafka records of an output topic as the rows they were written from."""
+    header = F.map_from_entries("headers")
+    return records.select(
+        header["source_topic"].cast("string").alias("topic"),
+        header["source_partition"].cast("string").cast("int").alias("partition"),
+        header["source_offset"].cast("string").cast("long").alias("offset"),
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        header["delivery"].cast("string").alias("delivery"))

@@ -8,7 +8,7 @@ batch's for the same messages. Both plans are stateless from source to sink.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from streamscore.functions.messages import decode_utf8, verdict
 from streamscore.functions.vectors import positive_probability
 from streamscore.operators.messages import parsed_clinical
 from streamscore.schema import RISK_PHRASES, SENTIMENT_PHRASES
-from streamscore.sources.topics import topic_sink
+from streamscore.sources.topics import topic_sink, write_topic
 
 VERDICT_COLUMNS = ("topic", "partition", "offset", "key", "value")
 KEEP = ("topic", "partition", "offset", "timestamp", "key", "value")
@@ -76,6 +76,26 @@ def start(verdicts: DataFrame, transport, output_topic: str, checkpoint: str,
     return writer.start()
 
 
+def with_delivery(verdicts: DataFrame, batch: int) -> DataFrame:
+    """Verdict messages with ``delivery``, which names the delivery each answers:
+    the batch and a number among the copies of one message in it. A batch that is
+    written again gives the same names, and a redelivered message others."""
+    copy = F.row_number().over(Window.partitionBy("topic", "partition", "offset").orderBy("key"))
+    return verdicts.withColumn("delivery", F.concat_ws("-", F.lit(batch), copy))
+
+
+def start_numbered(verdicts: DataFrame, transport, output_topic: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Like ``start``, with the delivery in each message, so that readers can drop
+    what a retry wrote again: a topic keeps the messages of a failed batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_topic(with_delivery(batch, batch_id), transport, output_topic)
+
+    return (verdict_messages(verdicts).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input and stop."""
     query.awaitTermination()

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from streamscore.sources.csv import read_csv
+from streamscore.sources.csv import read_csv, read_review_csv_records
 
 SCHEMA = T.StructType([T.StructField("t", T.StringType()), T.StructField("l", T.IntegerType())])
 
@@ -29,3 +29,15 @@ def test_multiline_cells_when_asked(spark):
     body = '"two\nlines",1\n"say ""hi"", ok",0\n'
     assert _read(spark, body, multi_line=True, escape='"') == [("two\nlines", 1),
                                                                  ('say "hi", ok', 0)]
+
+
+def test_damaged_review_records_are_kept_as_they_stood(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    body = '1,"a ""b"", c\nd\\",1\n2,,0\n3,"",\n4,"x\ny",good\n5,"z"\n6,"z",1,x\nsix,"z",1\n'
+    with open(os.path.join(folder, "part.csv"), "w") as f:  # made-up reviews
+        f.write("review_id,review,label\n" + body)
+    rows = sorted(map(tuple, read_review_csv_records(spark, folder).collect()), key=repr)
+    assert rows == sorted([
+        (1, 'a "b", c\nd\\', 1, None, None), (2, None, 0, None, None), (3, "", None, None, None),
+        (4, None, None, "bad_label", '4,"x\ny",good'), (5, None, None, "missing_cell", '5,"z"'),
+        (6, None, None, "extra_cell", '6,"z",1,x'), (None, None, None, "bad_id", 'six,"z",1')], key=repr)

@@ -36,8 +36,9 @@ def test_json_parsed_once_in_scoring_plan(spark, small):
     from streamscore.sources.artifacts import load_pipeline
     from streamscore.streaming.serve import clinical_verdicts
     plan = clinical_verdicts(topics.heart_topic(spark, small),
-                             load_pipeline(model_path))._jdf.queryExecution().executedPlan().toString()
+                             load_pipeline(model_path))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+    assert plan.count("variant_get") == 22  # each field as text and as a number
 
 
 def test_rejects_plus_scored_equal_delivered(spark, odd):

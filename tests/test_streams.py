@@ -3,16 +3,19 @@ monitors are exact whatever the batch boundaries."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from streamscore.operators import messages as msg
 from streamscore.plans import topics
-from streamscore.schema import CLINICAL_INPUT_TOPIC, CLINICAL_OUTPUT_TOPIC, ENVELOPE_COLUMNS
+from streamscore.schema import (
+    CLINICAL_INPUT_TOPIC, CLINICAL_OUTPUT_TOPIC, ENVELOPE_COLUMNS, VERDICT_SCHEMA)
 from streamscore.sources.artifacts import load_pipeline
 from streamscore.sources.tables import read_table
-from streamscore.sources.topics import FileTransport, stream_topic, topic_folder
+from streamscore.sources.topics import (
+    FileTransport, kafka_records, stream_topic, stream_verdicts, topic_folder, verdict_rows, write_topic)
 from streamscore.streaming import monitor, serve
 from tests.conftest import as_rows
 
@@ -114,3 +117,65 @@ def test_monitors_keep_state_across_restarts(spark, odd):
         F.count_distinct("key").alias("devices"))
     assert as_rows(monitor.minute_counts(spark, f"{work}/minutes").collect()) == \
         as_rows(want.collect())
+
+
+def test_snapshots_do_not_change_the_counts(spark, small, tmp_path):
+    messages = topics.heart_topic(spark, small)
+    inbox, work = f"{tmp_path}/inbox", f"{tmp_path}/work"
+
+    def deliver(part):
+        (messages.where(F.col("offset") % 4 == part).coalesce(1).write.mode("append").parquet(inbox))
+        stream = stream_topic(spark, FileTransport(inbox), "heartinput")
+        for query in monitor.start_minute_counts(stream, work):
+            serve.run_to_end(query)
+
+    def counts():
+        return sorted(map(tuple, monitor.minute_counts(spark, work).collect()), key=repr)
+
+    deliver(0)
+    monitor.compact_minute_counts(spark, work)  # one batch, which may still be written: no snapshot
+    assert not os.path.exists(f"{work}/keyed/snapshot-0")
+    for part in (1, 2):
+        deliver(part)
+        before = counts()
+        monitor.compact_minute_counts(spark, work)
+        assert counts() == before
+    assert os.path.exists(f"{work}/keyed/snapshot-1")
+    os.mkdir(f"{work}/keyed/snapshot-2")  # as an unfinished one
+    deliver(3)
+    assert counts() == sorted(map(tuple, topics.heart_messages_per_minute(
+        spark, small).collect()), key=repr)
+
+
+def test_a_retried_batch_repeats_verdicts_with_their_delivery(spark, tmp_path):
+    rows = [("heartinput", 0, 7, None, "x"), ("heartinput", 0, 7, None, "x"), (
+        "heartinput", 1, 7, "k", "y")]  # made-up verdicts, the first for a redelivered message
+    verdicts = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, key string, value string")
+    out = FileTransport(str(tmp_path))
+    for batch in (4, 4, 5):
+        write_topic(serve.with_delivery(verdicts, batch), out, "heartoutput")
+    serve.run_to_end(monitor.start_verdict_counts(
+        stream_verdicts(spark, out, "heartoutput"), f"{tmp_path}/counts"))
+    found = monitor.verdict_counts(spark, f"{tmp_path}/counts").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [(*row, written) for row in rows for written in (1, 2)], key=repr)
+
+
+def test_kafka_records_of_verdicts_come_back(spark):
+    verdicts = spark.createDataFrame([("heartinput", 3, 17, "k", "x", "4-1"), (
+        "heartinput", 0, 5, None, "y", "4-2")], VERDICT_SCHEMA)
+    back = verdict_rows(kafka_records(verdicts, "heartoutput"))
+    assert back.columns == VERDICT_SCHEMA.names
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, verdicts.collect()), key=repr)
+
+
+def test_numbered_serving_publishes_every_verdict(spark, small, tmp_path):
+    model = load_pipeline(topics.clinical_artifact(spark, small))
+    stream = stream_topic(spark, topics.topic_files(small, topics.HEART_MESSAGES), "heartinput")
+    out = FileTransport(str(tmp_path))
+    serve.run_to_end(serve.start_numbered(serve.clinical_verdicts(stream, model), out, "heartoutput",
+                                          f"{tmp_path}/checkpoint"))
+    found = spark.read.parquet(f"{tmp_path}/heartoutput")
+    assert found.count() == topics.score_heart_batch(spark, small).count()
+    assert found.select("topic", "partition", "offset", "delivery").distinct().count() == found.count()
