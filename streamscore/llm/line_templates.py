@@ -11,7 +11,8 @@ such as rows of figures, only share a template with exact copies. A long line
 is a passage, of which exact copies in two texts are enough.
 
 Everything is DataFrame functions. Only hashes are grouped until few leaves
-are left: a leaf with too few lines can't hold a recurring template.
+are left: a leaf with too few lines can't hold a recurring template. The joins are
+merge joins at every size, as neither of their sides is bounded.
 """
 
 from __future__ import annotations
@@ -60,17 +61,15 @@ def parsed_lines(docs: DataFrame, id_col: str, text_col: str, min_texts: int) ->
             .where("line is not null").select("id", "text_hash", "pos", "line.*"))
 
 
-def line_forms(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str,
-               folder: str) -> DataFrame:
+def line_forms(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(leaf, form, words, n lines) of ``lines``. The words of each form are read
     from one of its documents, so no other line's words are moved."""
     firsts = lines.groupBy("leaf", "form").agg(
         F.min(F.struct("id", "text_hash", "pos")).alias("at"), F.count(F.lit(1)).alias("n"))
-    # Stored, so that Spark knows the size when it chooses the join.
-    wanted = write_side_table(firsts.groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
-        "at.pos", "leaf", "form", "n")).alias("wanted")), f"{folder}/wanted")
+    wanted = firsts.groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
+        "at.pos", "leaf", "form", "n")).alias("wanted"))
     texts = docs.select(docs[id_col].alias("own_id"), docs[text_col].alias("text"))
-    found = texts.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (
+    found = texts.join(wanted.hint("merge"), F.col("own_id").eqNullSafe(F.col("id")) & (
         F.xxhash64("text") == F.col("text_hash"))).select("wanted", F.split("text", "\n").alias("lines"))
     picked = found.select(F.explode(F.transform("wanted", lambda one: F.struct(
         one["leaf"].alias("leaf"), one["form"].alias("form"), one["n"].alias("n"),
@@ -149,8 +148,8 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, similarity: flo
     lines = write_side_table(lines.join(busy.hint("merge"), ["leaf", "needed"], "left_semi"),
                              f"{folder}/lines")
     formed = lines.where("form is not null")
-    shared = write_side_table(templates(line_forms(formed, docs, id_col, text_col, folder),
-                                        similarity, min_texts, folder), f"{folder}/templates")
+    shared = write_side_table(templates(line_forms(formed, docs, id_col, text_col), similarity,
+                                        min_texts, folder), f"{folder}/templates")
     copies = lines.where("form is null").withColumn("template", F.lit(None).cast("long"))
     placed = write_side_table(formed.join(shared, ["leaf", "form"]).unionByName(copies),
                               f"{folder}/placed").withColumn("template", F.coalesce("template", "leaf"))

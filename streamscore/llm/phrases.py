@@ -33,7 +33,7 @@ from streamscore.sources.tables import read_table, write_side_table
 LONGEST, LEAST_COUNT = 4, 30  # words of a phrase, occurrences of a frequent one
 CONTAINED_PERCENT = 80  # of a phrase's occurrences, within one longer phrase
 TOP = 2000  # phrases reported per language
-BLOCK_WORDS, ROWS_AT_ONCE = 2_000_000, 200_000
+BLOCK_WORDS, ROWS_AT_ONCE = 1_000_000, 200_000
 UNKNOWN = "und"  # language of texts without one
 
 # Bytes of a text: A-Z in lower case, piece ends as BREAK (no UTF-8 text has that
