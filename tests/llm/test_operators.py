@@ -209,30 +209,51 @@ def test_top_scores_equal_brute_force(spark, monkeypatch):
     assert top_scores.top_scores(rows.limit(0), rows.limit(0), 3).count() == 0
 
 
-def test_neighbour_recall(spark):
+@pytest.mark.parametrize("shard", [65_536, 200])
+def test_neighbour_recall(spark, monkeypatch, shard):
+    """Also with copies of vectors and with walks that cross from shard to shard."""
+    monkeypatch.setattr(neighbours, "SHARD", shard)
     rng = np.random.default_rng(0)
     table = rng.normal(size=(1200, 8)) + rng.integers(0, 5, (1200, 1)) * 3
-    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)] + [
-        (5000, None), (5100, [0.0] * 8), (5200, [float("nan")] * 8)],
-        "vec_id long, embedding array<double>")
+    table[700:730] = table[700]
+    rows = spark.createDataFrame([(i, v.tolist(), "own") for i, v in enumerate(table)] + [
+        (5000, None, None), (5100, [0.0] * 8, None), (5200, [float("nan")] * 8, None),
+        (None, [1.0] * 8, None), (100, table[100].tolist(), None)],
+        "vec_id long, embedding array<double>, place string")
     found = neighbours.nearest_vectors(rows, F.col("vec_id") % 100 == 0, 10).collect()
     hits = 0
     for query in range(0, 1200, 100):
         far = np.sqrt(((table - table[query]) ** 2).sum(axis=1))
-        hits += len({r["vec_id"] for r in found if r["query_id"] == query}
-                    & set(np.argsort(far)[1:11].tolist()))
-        assert all(abs(r["score"] - far[r["vec_id"]]) < 1e-12 for r in found
-                   if r["query_id"] == query)
+        far[query] = np.inf
+        mine = sorted((r["rank"], r["vec_id"], r["score"]) for r in found
+                      if r["query_id"] == query)
+        assert [rank for rank, _, _ in mine] == list(range(1, 11))
+        assert all(abs(score - far[other]) < 1e-12 for _, other, score in mine)
+        hits += len({other for _, other, _ in mine}
+                    & set(np.argsort(far, kind="stable")[:10].tolist()))
+    copies = [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 700]
+    assert copies == list(range(701, 711))
     assert len(found) == 120 and hits >= 108
 
 
-def test_neighbour_walk_goes_on_to_its_end(spark):
+@pytest.mark.parametrize("count", [0, 1, 2, 5])
+def test_few_vectors_have_all_others_as_neighbours(spark, count):
+    rows = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(count)],
+                                 "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(rows, F.col("vec_id") == 0, 10).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(i, float(i)) for i in range(1, count)]
+
+
+@pytest.mark.parametrize("shard", [65_536, 3])
+def test_neighbour_walk_goes_on_to_its_end(spark, monkeypatch, shard):
     """A chain of points that come nearer to the first the longer it gets."""
+    monkeypatch.setattr(neighbours, "SHARD", shard)
     points = spark.createDataFrame([(0, [0.0])] + [(i, [100.0 - i]) for i in range(1, 12)],
                                    "id long, vector array<double>")
-    graph = spark.createDataFrame([(i, i + 1) for i in range(11)], "id long, other long")
+    graph = spark.createDataFrame([(i, float(i), [i + 1] if i < 11 else []) for i in range(12)],
+                                  "id long, place double, others array<long>")
     starts = spark.createDataFrame([(0,)], "query_id long")
-    found = neighbours.search(points, graph, starts, 3).orderBy("distance").collect()
+    found = neighbours.search(points, graph, starts, 3).orderBy("distance").limit(3).collect()
     assert [(r["other"], r["distance"]) for r in found] == [(0, 0.0), (11, 89.0), (10, 90.0)]
 
 
