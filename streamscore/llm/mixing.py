@@ -10,41 +10,50 @@ comes nearest.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.llm.batches import free_name
-from streamscore.sources.tables import read_table
+from streamscore.operators.ranking import rank_with_limit
+from streamscore.session import run_folder
+from streamscore.sources.tables import read_table, write_side_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in order, repeating
 SIZE_SHARE = 1.5  # words of the mix per word of the input
 MOST_REPEATS = 2.0  # words taken per word of a source, at most
 SEEDS = 32
-MAX_SOURCES = 100_000  # sources whose totals may meet on the driver
 
 
 def words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
-            size_share: float = SIZE_SHARE, most: float = MOST_REPEATS) -> dict[str | None, float]:
-    """Words to take per source. Sources in code-point order, null last, take
-    the weights in turn; a source whose share exceeds ``most`` times its size
-    stops there and the rest is shared again among the others."""
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {source: weights[i % len(weights)] for i, source in enumerate(order)}
-    left, found = size_share * sum(sizes.values()), {}
-    while len(found) < len(order):
-        unit = left / sum(weight[s] for s in order if s not in found)
-        full = [s for s in order if s not in found and unit * weight[s] > most * sizes[s]]
-        if not full:
-            return found | {s: unit * weight[s] for s in order if s not in found}
-        for source in full:
-            found[source] = most * sizes[source]
-            left -= found[source]
-    return found
+def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
+            size_share: float = SIZE_SHARE, most: float = MOST_REPEATS) -> DataFrame:
+    """``sizes`` (source, source_size) with ``target``, the words to take per source.
+    Sources in code-point order, null last, take the weights in turn; a source
+    whose share exceeds ``most`` times its size stops there and the rest is
+    shared again among the others."""
+    place = rank_with_limit(sizes, [F.col("source").isNull(), F.col("source")], 1 << 62, "place")
+    weight = F.element_at(F.array(*map(F.lit, weights)),
+                          (F.col("place") % len(weights) + 1).cast("int"))
+    weighed = place.withColumn("weight", weight).drop("place").checkpoint(eager=True)
+    words, weight = weighed.agg(F.sum("source_size"), F.sum("weight")).first()
+    if not words:
+        return weighed.select("source", "source_size", F.lit(0.0).alias("target"))
+    cap, unit, stopped = most * F.col("source_size"), size_share * words / weight, 0
+    while True:  # the unit only grows, so a source that has stopped stays so
+        count, taken, light = weighed.where(unit * F.col("weight") > cap).agg(
+            F.count("*"), F.sum(cap), F.sum("weight")).first()
+        if count == stopped:
+            break
+        stopped = count
+        unit = (size_share * words - taken) / (weight - light) if weight > light else math.inf
+    return weighed.select("source", "source_size",
+                          F.least(unit * F.col("weight"), cap).alias("target"))
 
 
 def chance(id_col: str, seed: Column) -> Column:
@@ -53,31 +62,24 @@ def chance(id_col: str, seed: Column) -> Column:
 
 
 def source_rates(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """(source, source_size, target, rate, seed) per source, a table of at
-    most MAX_SOURCES rows; more sources are an error."""
-    spark = docs.sparkSession
+    """(source, source_size, target, rate, seed) per source. It is a stored table,
+    so joins know its size and broadcast it only where it is small."""
+    work = run_folder(docs.sparkSession, "mix")
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         words(docs[text_col]).alias("size")).checkpoint(eager=True)
-    sums = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(sums) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources to mix")
-    sizes = {r["source"]: r["size"] for r in sums}
-    aims = targets(sizes)
-    rates = spark.createDataFrame(
-        [(s, n, float(aims[s]), aims[s] / n if n else 0.0) for s, n in sizes.items()],
-        "source string, source_size long, target double, rate double")
-    drawn = sized.join(F.broadcast(rates), sized["source"].eqNullSafe(rates["source"])).groupBy(
+    aims = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rates = write_side_table(aims.withColumn("rate", rate), f"{work}/rates")
+    drawn = sized.join(rates, sized["source"].eqNullSafe(rates["source"])).groupBy(
         rates["source"]).agg(*[F.sum(F.when(chance("id", F.lit(seed)) < F.col("rate") % 1,
                                             F.col("size")).otherwise(0)).alias(f"seed{seed}")
-                               for seed in range(SEEDS)])
-    best = {}
-    for row in drawn.collect():
-        source = row["source"]
-        wanted = aims[source] - int(aims[source] / max(1, sizes[source])) * sizes[source]
-        best[source] = min(range(SEEDS), key=lambda s: abs(row[f"seed{s}"] - wanted))
-    seeds = spark.createDataFrame(list(best.items()), "source string, seed int")
-    return rates.join(F.broadcast(seeds), rates["source"].eqNullSafe(seeds["source"])).drop(
-        seeds["source"])
+                               for seed in range(SEEDS)]).withColumnRenamed("source", "drawn")
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    best = F.array_min(F.array(*[F.struct(
+        F.abs(F.col(f"seed{seed}") - wanted).alias("miss"), F.lit(seed).alias("seed"))
+        for seed in range(SEEDS)]))["seed"]
+    return write_side_table(rates.join(drawn, F.col("source").eqNullSafe(F.col("drawn"))).select(
+        *rates.columns, best.alias("seed")), f"{work}/seeds")
 
 
 def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -92,7 +94,7 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rates = source_rates(docs, id_col, text_col, source_col).select(F.struct(
         "source", "source_size", "target", "rate", "seed").alias(own))
     rate = F.col(f"`{own}`")
-    joined = docs.join(F.broadcast(rates), docs[source_col].eqNullSafe(rate["source"]))
+    joined = docs.join(rates, docs[source_col].eqNullSafe(rate["source"]))
     extra = chance(id_col, rate["seed"]) < rate["rate"] % 1
     return joined.withColumn(name, F.struct(
         words(F.col(text_col)).alias("size"), rate["source_size"].alias("source_size"),

@@ -95,11 +95,15 @@ def test_near_duplicates_of_no_rows(spark):
     assert simhash.near_duplicates(docs(spark, ["a"]).limit(0)).count() == 0
 
 
-def test_targets_share_what_full_sources_leave():
-    found = mixing.targets({"a": 100, "b": 1000, None: 1000})
+def test_targets_share_what_full_sources_leave(spark):
+    def targets(sizes):
+        rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        return {r["source"]: r["target"] for r in mixing.targets(rows).collect()}
+
+    found = targets({"a": 100, "b": 1000, None: 1000})
     assert found["a"] == 200 and abs(sum(found.values()) - 3150) < 1e-6
     assert abs(found[None] / found["b"] - 2) < 1e-9
-    assert mixing.targets({}) == {} and mixing.targets({"a": 0}) == {"a": 0}
+    assert targets({}) == {} and targets({"a": 0}) == {"a": 0}
 
 
 def test_mix_comes_near_its_targets_and_repeats_exactly(spark):
