@@ -41,10 +41,12 @@ def by_brute_force(rows):
         yield doc, len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest()
 
 
-@pytest.mark.parametrize("crowd", [1000, 2])
+@pytest.mark.parametrize("crowd", [1000, 1])
 def test_removal_equals_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
     monkeypatch.setattr(repeats, "SORTED_BYTES", 900)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 9000)
     rng = random.Random(5)
     passages = ["".join(rng.choice("abcd é漢") for _ in range(rng.randrange(20, 200)))
                 for _ in range(12)]
