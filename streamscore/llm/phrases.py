@@ -8,13 +8,14 @@ frequent ones are joined again.
 
 The relation lies in blocks, so that adjacent positions meet within a row. The
 table is bucketed by block: the frequent phrases of a block come to it, and the
-relation itself never moves. What is shuffled is a row of numbers per phrase and
-block: a phrase is named by the ids of its first and last words but one.
+relation itself never moves. What is shuffled is a few packed numbers per phrase
+and block: a phrase is named by the ids of the two shorter ones that it joins.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,14 +27,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamscore.llm.batches import slices
+from streamscore.llm.batches import changes, packed, slices, unpacked
 from streamscore.session import run_folder
 from streamscore.sources.tables import read_table, write_side_table
 
 LONGEST, LEAST_COUNT = 4, 30  # words of a phrase, occurrences of a frequent one
 CONTAINED_PERCENT = 80  # of a phrase's occurrences, within one longer phrase
 TOP = 2000  # phrases reported per language
-BLOCK_WORDS, ROWS_AT_ONCE = 1_000_000, 200_000
+BLOCK_WORDS = 1_000_000  # of one block, about
+BUCKET_WORDS = 2_000_000  # whose phrases a task counts at once, about
+MIXER = np.uint64(0x9E3779B97F4A7C15)  # odd, spreads pairs of ids over buckets
 UNKNOWN = "und"  # language of texts without one
 
 # Bytes of a text: A-Z in lower case, piece ends as BREAK (no UTF-8 text has that
@@ -43,10 +46,10 @@ FOLD = bytes(c + 32 if 65 <= c <= 90 else 255 if c in b".,;:!?\n\v\f\r" else 32
              for c in range(256))
 
 
-def occurrence_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks (block, lang, n, words, text) of rows (lang, text): ``text`` holds a
-    number per position, 0 at the end of a piece, else a place in ``words``; n
-    counts the positions of words."""
+def occurrence_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """Blocks (block, lang, n, words, text) of rows (lang, text), cut once they have
+    ``most`` words: ``text`` holds a number per position, 0 at the end of a piece,
+    else a place in ``words``; n counts the positions of words."""
     task, number = TaskContext.get().partitionId() << 32, itertools.count()
 
     def blocks() -> pd.DataFrame:
@@ -69,7 +72,7 @@ def occurrence_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             words = (text or "").encode().translate(FOLD).replace(BREAK, b" \xff ").split()
             parts.append(np.fromiter(map(ids.__getitem__, [*words, BREAK]), "<u4", len(words) + 1))
             size += len(words)
-            if size >= BLOCK_WORDS:
+            if size >= most:
                 yield blocks()
                 size = 0
     if held:
@@ -100,9 +103,11 @@ def block_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "at": first[found > 0], "n": counts[found > 0]})
 
 
-def longer_phrases(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """(left, right, block, at, n): each block's phrases of ``length`` words whose
-    first and last ``length - 1`` words are frequent phrases, named by their ids."""
+def longer_phrases(batches: Iterator[pd.DataFrame], length: int,
+                   buckets: int) -> Iterator[pd.DataFrame]:
+    """(bucket, block, left, right, at, n): each block's phrases of ``length`` words
+    whose first and last ``length - 1`` words are frequent phrases, named by their
+    ids; packed, with the phrases of a bucket in one row."""
     for batch in batches:
         for row in batch.itertuples():
             text = np.frombuffer(row.text, "<u4").astype(np.int64)
@@ -115,19 +120,47 @@ def longer_phrases(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
             _, first, counts = np.unique(joined(text, length, row.words)[at],
                                          return_index=True, return_counts=True)
             at = at[first]
-            for start in range(0, len(at), ROWS_AT_ONCE):
-                some = at[start:start + ROWS_AT_ONCE]
-                yield pd.DataFrame({"left": ids[some], "right": ids[some + 1], "block": row.block,
-                                    "at": some, "n": counts[start:start + ROWS_AT_ONCE]})
+            left, right = ids[at], ids[at + 1]
+            mixed = (left.astype(np.uint64) * MIXER + right.astype(np.uint64)) * MIXER
+            bucket = (mixed >> np.uint64(32)) % np.uint64(buckets)
+            order = np.lexsort((right, left, bucket))
+            yield packed(row.block, bucket[order], left=left[order], right=right[order],
+                         at=at[order].astype("<u4"), n=counts[order].astype("<u4"))
 
 
-def frequent(found: DataFrame, key: list[str], least: int) -> DataFrame:
-    """The rows of phrases that occur ``least`` times over all blocks, with that
-    number as ``a`` and an id per phrase."""
-    phrase = Window.partitionBy(*key)
-    return (found.withColumn("a", F.sum("n").over(phrase)).where(F.col("a") >= least).drop("n")
+def frequent_phrases(bucket: pd.DataFrame, least: int) -> pd.DataFrame:
+    """What the blocks' phrases of one bucket come to: a row with the ids, parts and
+    counts of those that occur ``least`` times, and a row per block that says where
+    they first stand in it."""
+    left, right, at, n = (unpacked(bucket[column], kind) for column, kind in (
+        ("left", "<i8"), ("right", "<i8"), ("at", "<u4"), ("n", "<u4")))
+    order = np.lexsort((right, left))
+    new = changes(left[order], right[order])
+    first = np.flatnonzero(new)
+    a = np.add.reduceat(n[order], first, dtype=np.int64)
+    phrase = np.empty(len(order), np.int64)
+    phrase[order] = new.cumsum() - 1
+    often = a >= least
+    ids = (int(bucket["bucket"].iloc[0]) << 32) + np.arange(len(a))
+    ends = bucket["at"].map(len).to_numpy().cumsum()[:-1] // 4
+    none = np.empty(0, np.int64)
+    one = order[first[often]]
+    rows = [(None, none, ids[often], left[one], right[one], a[often])]
+    for block, places, here in zip(bucket["block"], np.split(at, ends), np.split(phrase, ends)):
+        kept = often[here]
+        if kept.any():
+            rows.append((block, places[kept].astype(np.int32), ids[here[kept]], none, none, none))
+    return pd.DataFrame(rows, columns=["block", "places", "ids", "left", "right", "a"]).astype(
+        {"block": "Int64"})
+
+
+def frequent_words(found: DataFrame, least: int) -> DataFrame:
+    """The rows of words that occur ``least`` times over all blocks of their language,
+    with that number as ``a`` and an id per word."""
+    word = Window.partitionBy("lang", "word")
+    return (found.withColumn("a", F.sum("n").over(word)).where(F.col("a") >= least).drop("n")
             .withColumn("row", F.monotonically_increasing_id())
-            .withColumn("id", F.min("row").over(phrase)).drop("row"))
+            .withColumn("id", F.min("row").over(word)).drop("row"))
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -142,31 +175,39 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                        docs[text_col].alias("text"))
     table = f"occurrences_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.mapInPandas(occurrence_blocks,
+    (rows.mapInPandas(lambda batches: occurrence_blocks(batches, BLOCK_WORDS),
                       "block long, lang string, n long, words array<string>, text binary")
      .write.bucketBy(buckets, "block").option("path", f"{folder}/occurrences").saveAsTable(table))
     occurrences = spark.table(table)
-    totals = write_side_table(occurrences.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")
+    totals = write_side_table(
+        occurrences.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")
+    buckets = math.ceil((totals.agg(F.sum("n")).first()[0] or 0) / BUCKET_WORDS) or 1
     words = occurrences.select("block", "lang", "words", "text").mapInPandas(
         block_words, "lang string, word string, block long, at int, n long")
-    held = write_side_table(frequent(words, ["lang", "word"], least), f"{folder}/1")
+    held = write_side_table(frequent_words(words, least), f"{folder}/1")
     counts = [write_side_table(held.groupBy("id").agg(
         F.first("lang").alias("lang"), F.first("word").alias("phrase"), F.first("a").alias("a"),
         F.lit(1).alias("length")), f"{folder}/1-counts")]
+    places = held.groupBy("block").agg(F.collect_list("at").alias("places"),
+                                       F.collect_list("id").alias("ids"))
+    texts = occurrences.select("block", F.size("words").alias("words"), "text")
     for length in range(2, longest + 1):
-        places = held.groupBy("block").agg(F.collect_list("at").alias("places"),
-                                           F.collect_list("id").alias("ids"))
-        texts = occurrences.select("block", F.size("words").alias("words"), "text")
         found = texts.join(places.hint("shuffle_merge"), "block").mapInPandas(
-            lambda batches, length=length: longer_phrases(batches, length),
-            "left long, right long, block long, at int, n long")
-        held = write_side_table(frequent(found, ["left", "right"], least), f"{folder}/{length}")
+            lambda batches, length=length: longer_phrases(batches, length, buckets),
+            "bucket long, block long, left binary, right binary, at binary, n binary")
+        held = write_side_table(found.groupBy("bucket").applyInPandas(
+            lambda bucket: frequent_phrases(bucket, least),
+            "block long, places array<int>, ids array<long>, left array<long>, "
+            "right array<long>, a array<long>"), f"{folder}/{length}")
+        places = held.where("block is not null").groupBy("block").agg(
+            *(F.flatten(F.collect_list(c)).alias(c) for c in ("places", "ids")))
         left = counts[-1].select(F.col("id").alias("left"), "lang", "phrase")
         right = counts[-1].select(F.col("id").alias("right"),
                                   F.substring_index("phrase", " ", -1).alias("last"))
-        one = held.groupBy("id").agg(*(F.first(c).alias(c) for c in ("left", "right", "a")))
+        one = held.where("block is null").select(F.inline(F.arrays_zip(
+            F.col("ids").alias("id"), "left", "right", "a")))
         counts.append(write_side_table(one.join(left, "left").join(right, "right").select(
-            "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "a",
+            one[0].alias("id"), "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "a",
             F.lit(length).alias("length")), f"{folder}/{length}-counts"))
     spark.sql(f"DROP TABLE {table}")
     return reduce(DataFrame.unionByName, counts).drop("id"), totals

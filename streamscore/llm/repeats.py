@@ -34,6 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscore.llm.batches import changes, packed, unpacked
 from streamscore.session import run_folder
 from streamscore.sources.tables import read_table, write_side_table
 
@@ -138,13 +139,6 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts, np.diff(starts, append=len(least)), least[starts]
 
 
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each place differs from the one before it in any column."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return differs
-
-
 def names(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Hashes rearranged so that the upper half is one of ``buckets`` numbers."""
     half = np.uint64(32)
@@ -152,17 +146,8 @@ def names(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def by_bucket(block: int, name: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
-    """A row (bucket, block, name, ...) of packed values per bucket of the sorted names."""
-    bucket = (name >> np.uint64(32)).astype(np.int64)
-    cuts = np.flatnonzero(changes(bucket))
-    packed = {"name": name.astype("<u4"), **columns}
-    return pd.DataFrame({"bucket": bucket[cuts], "block": block} | {
-        column: [part.tobytes() for part in np.split(values, cuts[1:])][:len(cuts)]
-        for column, values in packed.items()})
-
-
-def unpacked(values: Iterable[bytes], kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(values), kind)
+    """Sorted names, and what belongs to them, packed by bucket."""
+    return packed(block, name >> np.uint64(32), name=name.astype("<u4"), **columns)
 
 
 def text_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
@@ -207,7 +192,8 @@ def held_anchors(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
                 last = np.append(first[1:], len(name))[:len(first)] - 1
                 yield by_bucket(block, np.repeat(name[first], 1 + (text[first] != text[last])))
 
-    return blocks.select("block", "texts").mapInPandas(found, "bucket long, block long, name binary")
+    return blocks.select("block", "texts").mapInPandas(
+        found, "bucket long, block long, name binary")
 
 
 def shared_anchors(bucket: pd.DataFrame, crowd: int) -> pd.DataFrame:
@@ -346,7 +332,8 @@ def sorted_windows(runs: pd.DataFrame, length: int) -> pd.DataFrame:
     starts, stops = cuts[repeated[cuts]], stops[repeated[cuts]]
     run = owner[starts]
     offset = runs["start"].to_numpy()[run] - (ends - sizes)[run]
-    return pd.DataFrame({"block": runs["block"].to_numpy()[run], "text": runs["text"].to_numpy()[run],
+    return pd.DataFrame({"block": runs["block"].to_numpy()[run],
+                         "text": runs["text"].to_numpy()[run],
                          "start": starts + offset, "end": stops + offset + length - 1})
 
 
@@ -356,7 +343,7 @@ def partly_held(runs: DataFrame, length: int) -> DataFrame:
         bucket = repeated_strings(bucket.sort_values("name"), length)
         before = bucket["string"].map(len).cumsum().groupby(bucket["name"]).transform("min")
         found = [sorted_windows(part, length) for _, part in bucket.groupby(before // SORTED_BYTES)]
-        return pd.concat(found) if found else pd.DataFrame(columns=["block", "text", "start", "end"])
+        return pd.concat(found or [pd.DataFrame(columns=["block", "text", "start", "end"])])
 
     size = runs.agg(F.sum(F.length("string"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("name"), F.lit(math.ceil(size / STRING_BYTES) or 1))
@@ -418,7 +405,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                text, start, end = ([], [], []) if row.text is None else (row.text, row.start, row.end)
+                text, start, end = (
+                    [] if spans is None else spans for spans in (row.text, row.start, row.end))
                 order = np.argsort(text, kind="stable")
                 cuts = np.searchsorted(np.asarray(text)[order], np.arange(1, len(row.texts)))
                 parts = (np.split(np.asarray(c, np.int64)[order], cuts) for c in (start, end))

@@ -58,7 +58,7 @@ def made_up_rows():
 @pytest.mark.parametrize("block_words", [500, 2_000_000])
 def test_phrases_equal_brute_force(spark, monkeypatch, block_words):
     monkeypatch.setattr(phrases, "BLOCK_WORDS", block_words)
-    monkeypatch.setattr(phrases, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(phrases, "BUCKET_WORDS", 900)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, lang, "own", 7) for i, (t, lang) in enumerate(rows)], ROWS)
     found = phrases.collocations(docs, least=6, top=50)
