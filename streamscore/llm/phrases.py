@@ -17,7 +17,7 @@ from __future__ import annotations
 import itertools
 import math
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -35,7 +35,7 @@ LONGEST, LEAST_COUNT = 4, 30  # words of a phrase, occurrences of a frequent one
 CONTAINED_PERCENT = 80  # of a phrase's occurrences, within one longer phrase
 TOP = 2000  # phrases reported per language
 BLOCK_WORDS = 1_000_000  # of one block, about
-BUCKET_WORDS = 2_000_000  # whose phrases a task counts at once, about
+BUCKET_WORDS = 500_000  # whose phrases a task counts at once, about
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # odd, spreads pairs of ids over buckets
 UNKNOWN = "und"  # language of texts without one
 
@@ -47,21 +47,22 @@ FOLD = bytes(c + 32 if 65 <= c <= 90 else 255 if c in b".,;:!?\n\v\f\r" else 32
 
 
 def occurrence_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
-    """Blocks (block, lang, n, words, text) of rows (lang, text), cut once they have
-    ``most`` words: ``text`` holds a number per position, 0 at the end of a piece,
-    else a place in ``words``; n counts the positions of words."""
+    """Blocks (block, lang, n, words, text) of rows (lang, text): ``text`` holds a number
+    per position, 0 at the end of a piece, else a place in ``words``; n counts the
+    positions of words. Once ``most`` words are held, those of the language with
+    the most leave as a block, so that rarer ones gather to large blocks too."""
     task, number = TaskContext.get().partitionId() << 32, itertools.count()
+    held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+    sizes: Counter[str] = Counter()
 
-    def blocks() -> pd.DataFrame:
-        rows = []
-        for lang, (ids, parts) in held.items():
-            text = np.concatenate(parts)
-            rows.append((task + next(number), lang, np.count_nonzero(text),
-                         [w.decode() for w in list(ids)[1:]], text.tobytes()))
-        held.clear()
-        return pd.DataFrame(rows, columns=["block", "lang", "n", "words", "text"])
+    def block(lang: str) -> pd.DataFrame:
+        ids, parts = held.pop(lang)
+        text = np.concatenate(parts)
+        return pd.DataFrame([(task + next(number), lang, sizes.pop(lang),
+                              [w.decode() for w in list(ids)[1:]], text.tobytes())],
+                            columns=["block", "lang", "n", "words", "text"])
 
-    held, size = {}, 0
+    total = 0
     for batch in slices(batches):
         for lang, text in zip(batch["lang"], batch["text"]):
             if lang not in held:
@@ -71,12 +72,15 @@ def occurrence_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd
             ids, parts = held[lang]
             words = (text or "").encode().translate(FOLD).replace(BREAK, b" \xff ").split()
             parts.append(np.fromiter(map(ids.__getitem__, [*words, BREAK]), "<u4", len(words) + 1))
-            size += len(words)
-            if size >= most:
-                yield blocks()
-                size = 0
-    if held:
-        yield blocks()
+            count = np.count_nonzero(parts[-1])
+            sizes[lang] += count
+            total += count
+            if total >= most:
+                largest = max(sizes, key=sizes.get)
+                total -= sizes[largest]
+                yield block(largest)
+    for lang in list(held):
+        yield block(lang)
 
 
 def joined(text: np.ndarray, length: int, words: int) -> np.ndarray:
