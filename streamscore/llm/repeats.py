@@ -213,7 +213,7 @@ def shared_anchors(bucket: pd.DataFrame, crowd: int) -> pd.DataFrame:
 def shared_runs(row: tuple, texts: list[bytes], length: int, buckets: int) -> pd.DataFrame:
     """(text, start, windows, name, piece, id) of a block's runs with shared anchors,
     sorted by name, piece and id; piece is a hash of the run's bytes. Where an
-    anchor is crowded, each window is a run of its own, named by its own hash."""
+    anchor is crowded, each window is a run of its own, named by both hashes."""
     text, start, windows, anchor = block_runs(texts, length)
     name = names(anchor, buckets)
     some = np.isin(name, unpacked(row.shared, "<u8"))
@@ -227,7 +227,7 @@ def shared_runs(row: tuple, texts: list[bytes], length: int, buckets: int) -> pd
     start, windows = start + part * most, np.minimum(windows - part * most, most)
     piece = np.fromiter((xxhash.xxh3_64_intdigest(texts[t][s:s + n]) for t, s, n in zip(
         text.tolist(), start.tolist(), (windows + length - 1).tolist())), np.uint64, len(text))
-    name = np.where(crowded, names(piece, buckets), name)
+    name = np.where(crowded, names(piece ^ name * np.uint64(BASE), buckets), name)
     return pd.DataFrame({"text": text, "start": start, "windows": windows, "name": name,
                          "piece": piece, "id": np.asarray(row.ids, np.int64)[text]}).sort_values(
                              ["name", "piece", "id"], ignore_index=True)
