@@ -9,13 +9,13 @@ transport with the same envelope Kafka delivers.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamscore.functions.messages import (
     decode_utf8, truncate_utc, verdict, with_repaired_fields)
 from streamscore.functions.split import is_training
+from streamscore.functions.vectors import component_sum
 from streamscore.operators import messages as msg
 from streamscore.operators import text as tx
 from streamscore.operators.features import category_indexer, seen_categories
@@ -422,7 +422,7 @@ def review_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     counted = featurizer.transform(texts).select(
         truncate_utc("timestamp", 3600).alias("hour_start"),
         F.size(tx.FILTERED).alias("tokens"),
-        F.aggregate(vector_to_array(tx.COUNTS), F.lit(0.0), lambda a, x: a + x).alias("known"))
+        component_sum(tx.COUNTS).alias("known"))
     return counted.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("tokens").cast("bigint").alias("tokens"),

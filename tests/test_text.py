@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from streamscore.functions.vectors import component_sum
 from streamscore.operators import text as tx
 
 
@@ -118,3 +120,11 @@ def test_vocabulary_cap_inside_a_count_level(spark):
         ("x", 0, 5), ("w", 1, 3), ("y", 2, 3)]
     everything = tx.vocabulary(counts, limit=100).orderBy("term_index").collect()
     assert [r.term for r in everything] == ["x", "w", "y", "z", "v"]
+
+
+def test_component_sum_reads_stored_components_only(spark):
+    """The long vector would take 16 GB as an array."""
+    rows = spark.createDataFrame([(Vectors.sparse(2_000_000_000, [5, 7], [1.0, 2.0]),),
+                                  (Vectors.dense([4.0, 0.0, 1.5]),),
+                                  (Vectors.sparse(3, [], []),)], ["counts"])
+    assert [r[0] for r in rows.select(component_sum("counts")).collect()] == [3.0, 5.5, 0.0]
