@@ -240,6 +240,24 @@ def test_neighbour_recall(spark, monkeypatch, shard):
     assert len(found) == 120 and hits >= 108
 
 
+def test_neighbour_graph_exchanges_no_vector_per_link(spark):
+    """All exchanges together write less than 12 times the vectors."""
+    def written() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(
+            ).getAllFiles().iterator()
+        total = 0
+        while files.hasNext():
+            total += files.next().length()
+        return total
+
+    table = np.random.default_rng(0).normal(size=(3000, 256)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)],
+                                 "vec_id long, embedding array<float>")
+    before = written()
+    assert neighbours.nearest_vectors(rows, F.col("vec_id") % 1000 == 0, 10).count() == 30
+    assert written() - before < 12 * table.nbytes
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
 def test_few_vectors_have_all_others_as_neighbours(spark, count):
     rows = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(count)],
