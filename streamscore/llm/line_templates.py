@@ -13,16 +13,19 @@ is a passage, of which exact copies in two texts are enough.
 Everything is DataFrame functions. Only hashes are grouped until few leaves
 are left: a leaf with too few lines can't hold a recurring template. The joins are
 merge joins at every size, as neither of their sides is bounded.
+
+Documents are stored once, in a table bucketed by block, and stay there. What
+belongs to them comes to their block, so no text is shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamscore.llm.batches import free_name
 from streamscore.session import run_folder
 from streamscore.sources.tables import read_table, write_side_table
 
@@ -30,9 +33,38 @@ FIELD = "<*>"  # stands for a word with digits
 LEADING_WORDS = 3  # depth of the tree below the word count
 SIMILARITY = 0.8  # share of positions in which a line agrees with its template
 MIN_TEXTS = 10  # different texts that make a template recurring
+BLOCK_BITS = 9  # a block has 2 ** BLOCK_BITS documents at most
 LONG_LINE, LONG_TEXTS = 50, 2  # words of a long line, and different texts that make it recurring
 
 
+def block_of(row: str) -> Column:
+    """The block of a stored document, from its number."""
+    return F.shiftright(row, BLOCK_BITS)
+
+
+def stored_rows(docs: DataFrame, folder: str) -> tuple[DataFrame, str]:
+    """(doc, row, block) with each row of ``docs`` as a struct and its number, stored
+    in a table bucketed by block; and the name of that table."""
+    table, spark = f"documents_{uuid.uuid4().hex}", docs.sparkSession
+    (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+     .withColumn("block", block_of("row"))
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+     .option("path", f"{folder}/documents").option("compression", "zstd").saveAsTable(table))
+    return spark.table(table), table
+
+
+def with_own(stored: DataFrame, rows: DataFrame, value: str | Column, how: str) -> DataFrame:
+    """``stored`` with ``found``: the different values that ``rows`` (row, ...) has for
+    each document, joined by block."""
+    buckets = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (rows.withColumn("block", block_of("row")).repartition(buckets, "block")
+              .groupBy("block", "row").agg(F.collect_set(value).alias("values"))
+              .groupBy("block").agg(F.map_from_entries(F.collect_list(
+                  F.struct("row", "values"))).alias("found")))
+    return stored.join(blocks.hint("merge"), "block", how).withColumn(
+        "found", F.try_element_at("found", F.col("row")))
+
+
 def with_words(lines: DataFrame) -> DataFrame:
     """``lines`` with ``size``, the words of ``line``, and ``words``: these with
     fields generalised, or the line itself as the only word where fewer than half
@@ -44,39 +76,36 @@ def with_words(lines: DataFrame) -> DataFrame:
         .otherwise(F.array(F.trim("line")))}).drop("fields")
 
 
-def parsed_lines(docs: DataFrame, id_col: str, text_col: str, min_texts: int) -> DataFrame:
-    """(id, text_hash, pos, leaf, form, needed) per line that isn't blank, and
+def parsed_lines(texts: DataFrame, min_texts: int) -> DataFrame:
+    """(row, id, text_hash, pos, leaf, form, needed) per line of ``texts`` (row, id, text) that isn't blank, and
     once more per long line, in a leaf of its exact copies and without a form;
     form is a hash of the words, needed the number of texts that make the line
     recurring."""
-    lines = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
-                        F.posexplode(F.split(docs[text_col], "\n")).alias("pos", "line"))
+    lines = texts.select("row", "id", F.xxhash64("text").alias("text_hash"),
+                         F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     copy = F.struct(F.xxhash64(F.trim("line")).alias("leaf"), F.lit(None).cast("long").alias("form"),
                     F.lit(min(LONG_TEXTS, min_texts)).alias("needed"))
     template = F.struct(F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
                         F.xxhash64("words").alias("form"), F.lit(min_texts).alias("needed"))
     return (with_words(lines.where(F.trim("line") != ""))
-            .select("id", "text_hash", "pos", F.explode_outer(F.array(
+            .select("row", "id", "text_hash", "pos", F.explode_outer(F.array(
                 template, F.when(F.col("size") >= LONG_LINE, copy))).alias("line"))
-            .where("line is not null").select("id", "text_hash", "pos", "line.*"))
+            .where("line is not null").select(
+                "row", "id", "text_hash", "pos", "line.*"))
 
 
-def line_forms(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def line_forms(lines: DataFrame, stored: DataFrame, text_col: str) -> DataFrame:
     """(leaf, form, words, n lines) of ``lines``. The words of each form are read
     from one of its documents, so no other line's words are moved."""
     firsts = lines.groupBy("leaf", "form").agg(
-        F.min(F.struct("id", "text_hash", "pos")).alias("at"), F.count(F.lit(1)).alias("n"))
-    wanted = firsts.groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
-        "at.pos", "leaf", "form", "n")).alias("wanted"))
-    texts = docs.select(docs[id_col].alias("own_id"), docs[text_col].alias("text"))
-    found = texts.join(wanted.hint("merge"), F.col("own_id").eqNullSafe(F.col("id")) & (
-        F.xxhash64("text") == F.col("text_hash"))).select("wanted", F.split("text", "\n").alias("lines"))
-    picked = found.select(F.explode(F.transform("wanted", lambda one: F.struct(
+        F.min(F.struct("row", "pos")).alias("at"), F.count(F.lit(1)).alias("n")).select(
+            "at.row", F.struct("at.pos", "leaf", "form", "n").alias("wanted"))
+    found = with_own(stored, firsts, "wanted", "inner").where("found is not null").select(
+        "found", F.split(F.col("doc")[text_col], "\n").alias("lines"))
+    return with_words(found.select(F.explode(F.transform("found", lambda one: F.struct(
         one["leaf"].alias("leaf"), one["form"].alias("form"), one["n"].alias("n"),
-        F.get("lines", one["pos"]).alias("line")))).alias("one"))
-    # Repeated rows give their forms repeatedly.
-    return with_words(picked.select("one.*")).groupBy("leaf", "form").agg(
-        F.first("words").alias("words"), F.first("n").alias("n"))
+        F.get("lines", one["pos"]).alias("line")))).alias("one")).select("one.*")).select(
+            "leaf", "form", "words", "n")
 
 
 def alike(left: str, right: str, similarity: float) -> Column:
@@ -113,13 +142,17 @@ def templates(forms: DataFrame, similarity: float, min_lines: int, folder: str)
             (F.sum(F.col("shared") - F.col("n")) + F.first("n")).alias("most"))
         able = left.where("not tried").join(most.where(F.col("most") >= min_lines), ["leaf", "form"])
         seeds = able.select("leaf", F.explode("parts").alias("part"), F.struct(
-            "most", "form", "words").alias("seed")).groupBy("leaf", "part").agg(
-                F.max("seed").alias("seed"))
-        choice = (left.select("leaf", "form", "n", "words", F.explode("parts").alias("part"))
-                  .join(seeds, ["leaf", "part"]).where(alike("words", "seed.words", similarity))
+            "most", "form").alias("seed")).groupBy("leaf", "part").agg(F.max("seed").alias("seed"))
+        # Words follow once per pair of forms, not once per part.
+        pairs = keyed.join(seeds, ["leaf", "part"]).select(
+            "leaf", "form", "n", "seed.most", F.col("seed.form").alias("centre")).distinct()
+        words = left.select("leaf", "form", "words")
+        centre_words = words.toDF("leaf", "centre", "centre_words")
+        choice = (pairs.join(words, ["leaf", "form"]).join(centre_words, ["leaf", "centre"])
+                  .where(alike("words", "centre_words", similarity))
                   .groupBy("leaf", "form").agg(F.first("n").alias("n"), F.max(F.struct(
-                      "seed.most", "seed.form")).alias("seed"))
-                  .select("leaf", "form", "n", F.col("seed.form").alias("template")))
+                      "most", "centre")).alias("seed"))
+                  .select("leaf", "form", "n", F.col("seed.centre").alias("template")))
         choice = write_side_table(choice, f"{at}-choice")
         centres = choice.groupBy("leaf", "template").agg(
             F.sum("n").alias("lines"), F.max(F.col("form") == F.col("template")).alias("centre")
@@ -137,18 +170,18 @@ def templates(forms: DataFrame, similarity: float, min_lines: int, folder: str)
                 (F.col("tried") | F.col("failed").isNotNull()).alias("tried"))
 
 
-def recurring_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float,
-                    min_texts: int) -> DataFrame:
-    """(id, text_hash, positions) of lines to drop, for texts that have any."""
-    folder = run_folder(docs.sparkSession, "lines")
+def recurring_lines(stored: DataFrame, id_col: str, text_col: str, similarity: float,
+                    min_texts: int, folder: str) -> DataFrame:
+    """(row, pos) of the lines of ``stored`` documents to drop."""
+    texts = stored.select("row", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"))
     # Only hashes and places are stored and joined, never texts or words.
-    lines = write_side_table(parsed_lines(docs, id_col, text_col, min_texts), f"{folder}/all")
+    lines = write_side_table(parsed_lines(texts, min_texts), f"{folder}/all")
     busy = lines.groupBy("leaf", "needed").agg(F.count(F.lit(1)).alias("n")).where(
         "n >= needed").select("leaf", "needed")
     lines = write_side_table(lines.join(busy.hint("merge"), ["leaf", "needed"], "left_semi"),
                              f"{folder}/lines")
     formed = lines.where("form is not null")
-    shared = write_side_table(templates(line_forms(formed, docs, id_col, text_col), similarity,
+    shared = write_side_table(templates(line_forms(formed, stored, text_col), similarity,
                                         min_texts, folder), f"{folder}/templates")
     copies = lines.where("form is null").withColumn("template", F.lit(None).cast("long"))
     placed = write_side_table(formed.join(shared, ["leaf", "form"]).unionByName(copies),
@@ -160,7 +193,7 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, similarity: flo
                  .where("texts >= needed"))
     return (placed.join(recurring, ["leaf", "template", "needed"])
             .where(~F.struct("id", "text_hash", "pos").eqNullSafe(F.col("first")))
-            .groupBy("id", "text_hash").agg(F.collect_set("pos").alias("positions")))
+            .select("row", "pos"))
 
 
 def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -173,21 +206,19 @@ def without_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: s
     (null ids first), and in it the earliest. Blank lines stay; null and empty
     texts come back unchanged. Rows with equal ids and texts are treated
     alike."""
-    own = free_name(docs)
-    drops = write_side_table(
-        recurring_lines(docs, id_col, text_col, similarity, min_texts),
-        run_folder(docs.sparkSession, "drops")).select(
-            F.struct("id", "text_hash", "positions").alias(own))
-    joined = docs.drop("lines_dropped").join(
-        drops.hint("merge"), docs[id_col].eqNullSafe(F.col(f"`{own}`.id"))
-        & (F.xxhash64(docs[text_col]) == F.col(f"`{own}`.text_hash")), "left")
-    positions = F.col(f"`{own}`.positions")
-    kept = F.array_join(F.filter(F.split(text_col, "\n"),
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "lines")
+    stored, table = stored_rows(docs.drop("lines_dropped"), folder)
+    drops = write_side_table(recurring_lines(stored, id_col, text_col, similarity, min_texts, folder),
+                             f"{folder}/drops")
+    text, positions = F.col("doc")[text_col], F.col("found")
+    kept = F.array_join(F.filter(F.split(text, "\n"),
                                  lambda line, at: ~F.array_contains(positions, at)), "\n")
-    return (joined.withColumn("lines_dropped", F.when(positions.isNull(), 0).otherwise(
-                F.size(positions)))
-            .withColumn(text_col, F.when(positions.isNull(), F.col(text_col)).otherwise(kept))
-            .drop(own))
+    result = with_own(stored, drops, "pos", "left").select(
+        *(F.when(positions.isNull(), text).otherwise(kept).alias(name) if name == text_col
+          else F.col("doc")[name].alias(name) for name in stored.schema["doc"].dataType.names),
+        F.when(positions.isNull(), 0).otherwise(F.size(positions)).alias("lines_dropped"))
+    spark.sql(f"DROP TABLE {table}")  # its files stay, for the result to read
+    return result
 
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:

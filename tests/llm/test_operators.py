@@ -132,6 +132,14 @@ def test_recurring_templates_keep_their_first_line(spark):
     assert without_recurring_lines(docs(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_texts_are_not_shuffled_to_drop_lines(spark):
+    texts = [f"{prose(i, 12)}\nSubscribe to our letter" for i in range(12)]
+    found = without_recurring_lines(docs(spark, texts))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # of the positions to drop
+    assert sum(r["lines_dropped"] for r in found.collect()) == 11
+
+
 def test_a_leaf_has_several_templates(spark):
     names = "ada bo cy dee eli fay gus hal ivy jo kit lou mo ned oz pat quin ray sue ty".split()
     letters = [f"Subscribe to our weekly harbour letter written by {name} today" for name in names]
