@@ -38,6 +38,7 @@ BLOCK_WORDS = 1_000_000  # of one block, about
 BUCKET_WORDS = 500_000  # whose phrases a task counts at once, about
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # odd, spreads pairs of ids over buckets
 UNKNOWN = "und"  # language of texts without one
+PACKED = {"left": "<i8", "right": "<i8", "at": "<u4", "n": "<u4"}  # of a block's phrases
 
 # Bytes of a text: A-Z in lower case, piece ends as BREAK (no UTF-8 text has that
 # byte), tabs as spaces.
@@ -107,11 +108,22 @@ def block_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "at": first[found > 0], "n": counts[found > 0]})
 
 
+def by_byte(values: bytes, size: int) -> bytes:
+    """Packed numbers of ``size`` bytes with all first bytes first, then all second
+    ones and so on: the bytes that hardly differ lie together and compress well."""
+    return np.frombuffer(values, np.uint8).reshape(-1, size).T.tobytes()
+
+
+def by_number(values: bytes, size: int) -> bytes:
+    """What ``by_byte`` was given."""
+    return np.frombuffer(values, np.uint8).reshape(size, -1).T.tobytes()
+
+
 def longer_phrases(batches: Iterator[pd.DataFrame], length: int,
                    buckets: int) -> Iterator[pd.DataFrame]:
     """(bucket, block, left, right, at, n): each block's phrases of ``length`` words
     whose first and last ``length - 1`` words are frequent phrases, named by their
-    ids; packed, with the phrases of a bucket in one row."""
+    ids; packed by byte, with the phrases of a bucket in one row."""
     for batch in batches:
         for row in batch.itertuples():
             text = np.frombuffer(row.text, "<u4").astype(np.int64)
@@ -128,16 +140,21 @@ def longer_phrases(batches: Iterator[pd.DataFrame], length: int,
             mixed = (left.astype(np.uint64) * MIXER + right.astype(np.uint64)) * MIXER
             bucket = (mixed >> np.uint64(32)) % np.uint64(buckets)
             order = np.lexsort((right, left, bucket))
-            yield packed(row.block, bucket[order], left=left[order], right=right[order],
-                         at=at[order].astype("<u4"), n=counts[order].astype("<u4"))
+            rows = packed(row.block, bucket[order], left=left[order], right=right[order],
+                          at=at[order].astype("<u4"), n=counts[order].astype("<u4"))
+            for column, kind in PACKED.items():
+                size = np.dtype(kind).itemsize
+                rows[column] = [by_byte(values, size) for values in rows[column]]
+            yield rows
 
 
 def frequent_phrases(bucket: pd.DataFrame, least: int) -> pd.DataFrame:
     """What the blocks' phrases of one bucket come to: a row with the ids, parts and
     counts of those that occur ``least`` times, and a row per block that says where
     they first stand in it."""
-    left, right, at, n = (unpacked(bucket[column], kind) for column, kind in (
-        ("left", "<i8"), ("right", "<i8"), ("at", "<u4"), ("n", "<u4")))
+    left, right, at, n = (
+        unpacked((by_number(values, np.dtype(kind).itemsize) for values in bucket[column]), kind)
+        for column, kind in PACKED.items())
     order = np.lexsort((right, left))
     new = changes(left[order], right[order])
     first = np.flatnonzero(new)
@@ -181,7 +198,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.mapInPandas(lambda batches: occurrence_blocks(batches, BLOCK_WORDS),
                       "block long, lang string, n long, words array<string>, text binary")
-     .write.bucketBy(buckets, "block").option("path", f"{folder}/occurrences").saveAsTable(table))
+     .write.bucketBy(buckets, "block").option("path", f"{folder}/occurrences")
+     .option("compression", "zstd").saveAsTable(table))
     occurrences = spark.table(table)
     totals = write_side_table(
         occurrences.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from streamscore.llm import phrases
@@ -66,6 +68,15 @@ def test_phrases_equal_brute_force(spark, monkeypatch, block_words):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 4, 6, 50)
 
 
+def test_numbers_packed_by_byte_compress_and_come_back():
+    ids = (7 << 32) + np.random.default_rng(1).integers(0, 60_000, 5000)
+    values = ids.tobytes()
+    packed = phrases.by_byte(values, 8)
+    assert phrases.by_number(packed, 8) == values
+    assert len(zlib.compress(packed, 1)) < 0.8 * len(zlib.compress(values, 1))
+    assert phrases.by_number(phrases.by_byte(b"", 4), 4) == b""
+
+
 def test_phrases_of_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], ROWS)).count() == 0
 
