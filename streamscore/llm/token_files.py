@@ -32,7 +32,8 @@ from streamscore.session import run_folder
 from streamscore.sources.tables import read_table, write_side_table
 
 END_ID = 1  # closes every document
-FILE_IDS, BLOCK_IDS = 1 << 24, 1 << 20  # ids per file and per block, about
+# Ids per file and per block, about. A reader holds whole files, several copies of each.
+FILE_IDS, BLOCK_IDS = 1 << 22, 1 << 20
 HEADER = "<4sQQQQ"  # MAGIC, documents, null ids among them, ids, rank bytes
 MAGIC = b"IDS1"
 REMEMBERED = 500_000  # words whose ids a task remembers
@@ -77,12 +78,13 @@ class WordIds(dict):
         self.letters = {b: b if b in shown else next(hidden) for b in range(256)}
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(TAIL)
-        if core != word and core.lower()[-1:].isalpha():
-            found = self[core] + self[word[len(core):]]
-        elif word.isalpha() and max(word) < "Ā":
-            text = word.lower().encode().decode("latin-1").translate(self.letters)
+        if word.isalpha() and (word.isascii() or max(word) < "Ā"):
+            text = word.lower()
+            if not word.isascii():
+                text = text.encode().decode("latin-1").translate(self.letters)
             found = np.array([t.id for t in self.model.tokenize(text)], self.kind).tobytes()
+        elif (core := word.rstrip(TAIL)) != word and core.lower()[-1:].isalpha():
+            found = self[core] + self[word[len(core):]]
         else:
             found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids,
                              self.kind).tobytes()

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamscore.llm import token_files
@@ -61,6 +62,15 @@ def test_files_hold_all_documents_in_order(spark, vocabulary_file, monkeypatch):
         start += len(tokens)
 
 
+def test_files_stay_small_enough_to_be_read_whole(spark, vocabulary_file):
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), F.repeat(F.lit("tide zyx "), 50_000).alias("text"))
+    path = run_folder(spark, "ids")
+    token_files.write_token_files(rows, path, vocabulary_file)
+    files = spark.read.format("binaryFile").load(f"{path}/files").select("length").collect()
+    assert max(file["length"] for file in files) < 8_000_000
+    assert token_files.read_token_files(spark, path).count() == 60
+
+
 def test_files_of_no_documents(spark, vocabulary_file):
     path = run_folder(spark, "ids")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path,
