@@ -76,22 +76,32 @@ def with_words(lines: DataFrame) -> DataFrame:
         .otherwise(F.array(F.trim("line")))}).drop("fields")
 
 
-def parsed_lines(texts: DataFrame, min_texts: int) -> DataFrame:
-    """(row, id, text_hash, pos, leaf, form, needed) per line of ``texts`` (row, id, text) that isn't blank, and
-    once more per long line, in a leaf of its exact copies and without a form;
-    form is a hash of the words, needed the number of texts that make the line
-    recurring."""
-    lines = texts.select("row", "id", F.xxhash64("text").alias("text_hash"),
-                         F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    copy = F.struct(F.xxhash64(F.trim("line")).alias("leaf"), F.lit(None).cast("long").alias("form"),
-                    F.lit(min(LONG_TEXTS, min_texts)).alias("needed"))
+def line_places(texts: DataFrame) -> DataFrame:
+    """(row, pos, leaf, copy) per line of ``texts`` (row, text) that isn't blank, and
+    once more per long line, as ``copy`` in a leaf of its exact copies. What else
+    describes a line is read when its leaf turns out to be busy."""
+    lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     template = F.struct(F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
-                        F.xxhash64("words").alias("form"), F.lit(min_texts).alias("needed"))
+                        F.lit(False).alias("copy"))
+    copy = F.struct(F.xxhash64(F.trim("line")).alias("leaf"), F.lit(True).alias("copy"))
     return (with_words(lines.where(F.trim("line") != ""))
-            .select("row", "id", "text_hash", "pos", F.explode_outer(F.array(
+            .select("row", "pos", F.explode_outer(F.array(
                 template, F.when(F.col("size") >= LONG_LINE, copy))).alias("line"))
-            .where("line is not null").select(
-                "row", "id", "text_hash", "pos", "line.*"))
+            .where("line is not null").select("row", "pos", "line.*"))
+
+
+def described_lines(places: DataFrame, stored: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``places`` (row, pos, leaf, copy, needed) with the document's id, text_hash,
+    and form, a hash of the line's words that copies lack."""
+    text = F.col("doc")[text_col]
+    found = with_own(stored, places, F.struct("pos", "leaf", "copy", "needed"), "inner").where(
+        "found is not null").select("row", F.col("doc")[id_col].alias("id"), F.xxhash64(text).alias(
+            "text_hash"), "found", F.split(text, "\n").alias("lines"))
+    lines = found.select("row", "id", "text_hash", F.explode_outer(F.transform("found", lambda one: F.struct(
+        one.alias("at"), F.get("lines", one["pos"]).alias("line")))).alias("one"))
+    return with_words(lines.select("row", "id", "text_hash", "one.at.*", "one.line")).select(
+        "row", "id", "text_hash", "pos", "leaf", "needed",
+        F.when(~F.col("copy"), F.xxhash64("words")).alias("form"))
 
 
 def line_forms(lines: DataFrame, stored: DataFrame, text_col: str) -> DataFrame:
@@ -173,13 +183,15 @@ def templates(forms: DataFrame, similarity: float, min_lines: int, folder: str)
 def recurring_lines(stored: DataFrame, id_col: str, text_col: str, similarity: float,
                     min_texts: int, folder: str) -> DataFrame:
     """(row, pos) of the lines of ``stored`` documents to drop."""
-    texts = stored.select("row", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"))
-    # Only hashes and places are stored and joined, never texts or words.
-    lines = write_side_table(parsed_lines(texts, min_texts), f"{folder}/all")
-    busy = lines.groupBy("leaf", "needed").agg(F.count(F.lit(1)).alias("n")).where(
-        "n >= needed").select("leaf", "needed")
-    lines = write_side_table(lines.join(busy.hint("merge"), ["leaf", "needed"], "left_semi"),
-                             f"{folder}/lines")
+    # Only hashes and places are stored and joined, never texts or words; of most
+    # lines only the place, as few leaves are busy.
+    places = write_side_table(line_places(stored.select("row", F.col("doc")[text_col].alias("text"))),
+                              f"{folder}/all")
+    needed = F.when(F.col("copy"), min(LONG_TEXTS, min_texts)).otherwise(min_texts)
+    busy = places.groupBy("leaf", "copy").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "needed", needed).where("n >= needed").drop("n")
+    places = places.join(busy.hint("merge"), ["leaf", "copy"])
+    lines = write_side_table(described_lines(places, stored, id_col, text_col), f"{folder}/lines")
     formed = lines.where("form is not null")
     shared = write_side_table(templates(line_forms(formed, stored, text_col), similarity,
                                         min_texts, folder), f"{folder}/templates")

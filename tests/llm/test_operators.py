@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from streamscore.llm import mixing, neighbours, simhash, top_scores, warc
 from streamscore.llm.components import components
 from streamscore.llm.label_model import LabelModel
-from streamscore.llm.line_templates import without_recurring_lines
+from streamscore.llm.line_templates import line_places, without_recurring_lines
 from streamscore.llm.pieces import PieceCodec, encode_texts
 from streamscore.llm.quality import with_quality
 from streamscore.llm.toxicity import with_toxicity
@@ -140,6 +140,14 @@ def test_texts_are_not_shuffled_to_drop_lines(spark):
     assert sum(r["lines_dropped"] for r in found.collect()) == 11
 
 
+def test_lines_are_counted_by_their_place_alone(spark):
+    text = f"a b\n \n{prose(1, 55)}"
+    places = line_places(spark.createDataFrame([(7, text), (8, None)], "row long, text string"))
+    assert set(places.columns) == {"row", "pos", "leaf", "copy"}  # what each line shuffles
+    assert sorted((r["row"], r["pos"], r["copy"]) for r in places.collect()) == [
+        (7, 0, False), (7, 2, False), (7, 2, True)]
+
+
 def test_a_leaf_has_several_templates(spark):
     names = "ada bo cy dee eli fay gus hal ivy jo kit lou mo ned oz pat quin ray sue ty".split()
     letters = [f"Subscribe to our weekly harbour letter written by {name} today" for name in names]
