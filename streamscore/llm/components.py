op6_simhash_near_dedup: find links between fingerprints once, not three times

Symptom: Grouping near-duplicates spent more Python time than one search over the fingerprints needs.
Evidence: The first turn of the component search reads its links three times, and each read ran the whole search again: three stages of 8 s each at 0.51 GB of documents.
Fix: The links given are checkpointed before the first turn, as those of later turns already were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 346 -> 466 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 4175 -> 3121 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 86 -> 124 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 280 -> 202 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -16,14 +16,16 @@ def components(links: DataFrame) -> DataFrame:
     neighbours to its smallest one, then its smaller neighbours and itself to
     the smallest of them. Trees flatten in about log(nodes) turns. Each turn
     only groups and joins link rows by node, so a node with very many links is
-    summed before the shuffle and its join can be split; the links of a turn
-    are checkpointed, and only a count and a checksum reach the driver.
+    summed before the shuffle and its join can be split; the links given and
+    those of each turn are checkpointed, as a turn reads them several times,
+    and only a count and a checksum reach the driver.
     Links with a null end and links of a node to itself are left out.
     """
     shared_folder(links.sparkSession)
     links = (links.select(F.greatest("node", "other").alias("node"),
                           F.least("node", "other").alias("other"))
-             .where("node is not null and other is not null and node != other").distinct())
+             .where("node is not null and other is not null and node != other").distinct()
+             .checkpoint(eager=True))
     before = None
     while True:
         both = links.union(links.select("other", "node"))

@@ -70,6 +70,18 @@ def test_components_of_chains_and_a_star(spark):
         **{i: 1 for i in range(2, 41)}, **{i: 100 for i in range(101, 160)}}
 
 
+def test_components_make_their_links_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(link):
+        made.add(1)
+        return link
+
+    links = spark.sparkContext.parallelize([(i, i + 1) for i in range(30)]).map(counted)
+    assert components(spark.createDataFrame(links, "node long, other long")).count() == 30
+    assert made.value == 30
+
+
 @pytest.mark.parametrize("shard_rows", [20, 32_768])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(simhash, "SHARD_ROWS", shard_rows)
