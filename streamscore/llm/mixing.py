op8_source_mixing: count the words of each text once

Symptom: Mixing sources spent nearly all its JVM time on two equal scans of the documents.
Evidence: Words were counted by a regular expression for the totals of the sources, and again for the result: stages of 31 and 34 s at 0.51 GB of documents, all others 1 s or less.
Fix: The counts are stored with id and source, and the result is made from them; it has no text, so the documents are read once.
Effect: at 0.6 GB of input CPU 250 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 938 -> 627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.06 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 175 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streamscore.llm.batches import free_name
 from streamscore.operators.ranking import rank_with_limit
-from streamscore.session import run_folder
+from streamscore.session import run_folder, shared_folder
 from streamscore.sources.tables import read_table, write_side_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,12 +61,11 @@ def chance(id_col: str, seed: Column) -> Column:
     return F.pmod(F.xxhash64(F.col(id_col), seed), F.lit(1 << 32)) / float(1 << 32)
 
 
-def source_rates(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """(source, source_size, target, rate, seed) per source. It is a stored table,
-    so joins know its size and broadcast it only where it is small."""
-    work = run_folder(docs.sparkSession, "mix")
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        words(docs[text_col]).alias("size")).checkpoint(eager=True)
+def source_rates(sized: DataFrame) -> DataFrame:
+    """(source, source_size, target, rate, seed) per source of the documents ``sized``
+    (id, source, size), which are read twice. It is a stored table, so joins know its
+    size and broadcast it only where it is small."""
+    work = run_folder(sized.sparkSession, "mix")
     aims = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = write_side_table(aims.withColumn("rate", rate), f"{work}/rates")
@@ -83,21 +82,27 @@ def source_rates(docs: DataFrame, id_col: str, text_col: str, source_col: str) -
 
 
 def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", name: str = "mix") -> DataFrame:
+                source_col: str = "source", name: str = "mix",
+                size_col: str | None = None) -> DataFrame:
     """``docs`` with ``name``: a struct of size (words), source_size, target and
     copies, how often the mix takes the document.
 
     Null and empty texts have no words; a source without words has rate 0.
     Null is a source of its own. Rows with equal ids share one draw. An
-    existing column called ``name`` is replaced."""
+    existing column called ``name`` is replaced. Where ``docs`` is a stored table
+    with the words already counted in ``size_col``, no text is needed."""
+    shared_folder(docs.sparkSession)
     own = free_name(docs)
-    rates = source_rates(docs, id_col, text_col, source_col).select(F.struct(
+    size = F.col(size_col) if size_col else words(F.col(text_col))
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                        size.alias("size"))
+    rates = source_rates(sized if size_col else sized.checkpoint(eager=True)).select(F.struct(
         "source", "source_size", "target", "rate", "seed").alias(own))
     rate = F.col(f"`{own}`")
     joined = docs.join(rates, docs[source_col].eqNullSafe(rate["source"]))
     extra = chance(id_col, rate["seed"]) < rate["rate"] % 1
     return joined.withColumn(name, F.struct(
-        words(F.col(text_col)).alias("size"), rate["source_size"].alias("source_size"),
+        size.alias("size"), rate["source_size"].alias("source_size"),
         rate["target"].alias("target"), (F.floor(rate["rate"]) + extra.cast("long")).alias("copies"))).drop(own)
 
 
@@ -111,7 +116,11 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its words, those of its source, the source's target and
-    the words that the mix takes of it."""
-    return with_copies(read_table(spark, folder, "documents")).select(
+    the words that the mix takes of it. Words are counted once and stored, as
+    counting them takes longer than all else and the result has no text."""
+    shared_folder(spark)
+    docs = read_table(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", words(docs["text"]).alias("size")).checkpoint(eager=True)
+    return with_copies(sized, size_col="size").select(
         "doc_id", "mix.size", "mix.source_size", "mix.target",
         (F.col("mix.copies") * F.col("mix.size")).alias("taken"))

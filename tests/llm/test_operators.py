@@ -134,6 +134,16 @@ def test_mix_comes_near_its_targets_and_repeats_exactly(spark):
     assert mixing.with_copies(rows.limit(0)).count() == 0
 
 
+def test_mixed_documents_count_words_once(spark, tmp_path):
+    rows = [(1, "a b\tc", "x"), (1, "a b\tc", "x"), (2, None, "x"), (None, " d ", None), (3, "", "y")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = mixing.mixed_documents(spark, str(tmp_path))
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert Counter((r["doc_id"], r["size"], r["source_size"]) for r in found.collect()) == Counter(
+        [(1, 3, 6), (1, 3, 6), (2, 0, 6), (None, 1, 1), (3, 0, 0)])
+
+
 def test_recurring_templates_keep_their_first_line(spark):
     own = [prose(i, 12) + f" {chr(97 + i)}" for i in range(12)]
     texts = [f"{line}\nPage 1{i} of the weekly harbour news letter" for i, line in enumerate(own)]
