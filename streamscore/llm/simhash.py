op6_simhash_near_dedup: fingerprint texts in small runs of shingles

Symptom: Most of the time of near-duplicate grouping is Python's, making fingerprints; a long text also held all its shingles at once.
Evidence: The fingerprint stage took 86 s of task time at 0.51 GB, more than all other stages together. Each shingle passed through lists of ends and slices, and bits were summed 255 hashes at a time.
Fix: Shingles are joined from their words, hashed and summed 4,096 at a time, without lists for the whole text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 346 -> 466 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 4175 -> 3121 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 86 -> 124 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 280 -> 202 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate, repeat
+from itertools import batched, repeat
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ SHARD_ROWS = 32_768  # distinct fingerprints a shard holds, about
 SAMPLE_ROWS = 16_384  # fingerprints from which the dealing tree is learned
 LEAF_ROWS = 128  # points compared directly
 PAIRS_AT_ONCE = 1_000_000
+SHINGLES_AT_ONCE = 4096
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -41,17 +42,14 @@ def fingerprint(text: str | None, shingle: int) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = list(accumulate(len(word) + 1 for word in words))
-    parts = [joined[start:end - 1] for start, end in zip(
-        [0, *ends[:-shingle]], ends[shingle - 1:])] if len(words) > shingle else [joined]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, parts, repeat(SEED)), "<u8", len(parts))
+    size = min(shingle, len(words))
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(size))))
     counts = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), 255):  # as many as a byte can count
-        bits = np.unpackbits(hashes[start:start + 255].view(np.uint8).reshape(-1, 8), axis=1,
-                             bitorder="little")
-        counts += bits.sum(axis=0, dtype=np.uint8)
-    return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
+    for some in batched(shingles, SHINGLES_AT_ONCE):
+        hashes = b"".join(map(xxhash.xxh64_digest, some, repeat(SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+        counts += bits.sum(axis=0, dtype=np.int32)
+    return int.from_bytes(np.packbits(2 * counts > len(words) - size + 1).tobytes())
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:

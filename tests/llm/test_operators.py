@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 from streamscore.llm import mixing, neighbours, simhash, top_scores, warc
@@ -82,6 +84,30 @@ def test_components_make_their_links_once(spark):
     assert made.value == 30
 
 
+@pytest.mark.parametrize("shingle", [1, 3])
+def test_fingerprint_takes_the_majority_of_each_bit(shingle):
+    rng = random.Random(2)
+    texts = ["one", "One\ttwo", "a b c", "a\x0bB\x0cc\x85 É é\x00 d", "w " * 255, "w " * 256,
+             " ".join(rng.choice("abcdefg") for _ in range(9000))]
+    for text in texts:
+        words = text.encode().lower().split()
+        hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + shingle]), 42)
+                  for i in range(max(1, len(words) - shingle + 1))]
+        expected = sum(1 << bit for bit in range(64)
+                       if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, shingle) == expected
+    assert simhash.fingerprint(None, shingle) == simhash.fingerprint(" \n", shingle) == 0
+
+
+def test_fingerprint_of_a_long_text_holds_few_shingles():
+    text = " ".join(f"word{i % 999}" for i in range(200_000))
+    tracemalloc.start()
+    simhash.fingerprint(text, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 200_000
+
+
 @pytest.mark.parametrize("shard_rows", [20, 32_768])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(simhash, "SHARD_ROWS", shard_rows)
